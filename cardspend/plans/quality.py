@@ -5,12 +5,12 @@ The checks report; they never change the data that other analyses read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardspend.functions import age_at, in_period, label_matches, ratio
+from cardspend.functions import age_at, canonical_label, in_period, label_matches, month_start, ratio, utc_date
 from cardspend.operators.keys import distinct_per_key, key_repeats, orphans
-from cardspend.settings import ANALYSIS_PERIOD, INACTIVE, VALID_AGES, Period
+from cardspend.settings import ANALYSIS_PERIOD, HISTORY_PERIOD, INACTIVE, VALID_AGES, Period
 from cardspend.sources import raw_tables, write_table
 from cardspend.sources.schemas import RAW_TABLES
 
@@ -264,3 +264,62 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_rows(raw_tables(spark, data_dir).purchases)
+
+
+def label_spellings(accounts: DataFrame, segments: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Every distinct non-null stored value of the label columns with its canonical form, its row
+    count and the number of stored values sharing that canonical form. Values are grouped first,
+    so the Unicode folding runs once per distinct value."""
+    columns = [
+        ("accounts", "status", accounts),
+        ("segments", "segment", segments),
+        ("segments", "status", segments),
+        ("merchants", "merchant_type", merchants),
+    ]
+    out = None
+    for table, column, df in columns:
+        part = (
+            df.where(F.col(column).isNotNull())
+            .groupBy(F.col(column).alias("value"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "rows")
+        )
+        out = part if out is None else out.unionByName(part)
+    out = out.withColumn("canonical", canonical_label("value"))
+    same = Window.partitionBy("table_name", "column_name", "canonical")
+    return out.select(
+        "table_name", "column_name", "value", "canonical", "rows",
+        F.count(F.lit(1)).over(same).alias("variants"),
+    )
+
+
+def arrival_band(delay: F.Column) -> F.Column:
+    """Band of a landing delay in days; negative delays count as on time."""
+    return (
+        F.when(delay <= 2, "on_time")
+        .when(delay <= 30, "d3_30")
+        .when(delay <= 90, "d31_90")
+        .otherwise("over_90")
+    )
+
+
+def arrival_delays(purchases: DataFrame, period: Period = HISTORY_PERIOD) -> DataFrame:
+    """Rows and amount per purchase month and landing-delay band. The delay is the UTC calendar
+    date of ``loaded_at`` minus the purchase date."""
+    delay = F.datediff(utc_date("loaded_at"), "purchase_date")
+    rows = purchases.where(in_period("purchase_date", period)).select(
+        month_start("purchase_date").alias("month"), arrival_band(delay).alias("band"), "amount"
+    )
+    return rows.groupBy("month", "band").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(22,2)").alias("total_amount"),
+    )
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = raw_tables(spark, data_dir)
+    return label_spellings(t.accounts, t.segments, t.merchants)
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrival_delays(raw_tables(spark, data_dir).purchases)
