@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardspend.functions import age_at, canonical_label, in_period, label_matches, month_start, ratio, utc_date
 from cardspend.operators.keys import distinct_per_key, key_repeats, orphans
+from cardspend.operators.sampling import fixed_size_sample
 from cardspend.settings import ANALYSIS_PERIOD, HISTORY_PERIOD, INACTIVE, VALID_AGES, Period
 from cardspend.sources import raw_tables, write_table
 from cardspend.sources.schemas import RAW_TABLES
@@ -323,3 +324,8 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_delays(raw_tables(spark, data_dir).purchases)
+
+
+def purchase_audit_sample(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
+    """A reproducible sample of exactly ``min(n, rows)`` raw purchase rows for manual audit."""
+    return fixed_size_sample(raw_tables(spark, data_dir).purchases, n, seed)
