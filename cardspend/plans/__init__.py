@@ -1,24 +1,8 @@
 """The analytics: pure DataFrame functions plus jobs that run them over a data folder.
 
-Some queries have a plain-SQL statement of their result in a ``<query>.sql`` file beside the
-code. The statements are written for DuckDB over the raw tables registered under their names,
-and the test suite compares each job with its statement.
+Each job takes a Spark session and the folder holding the raw tables and returns a DataFrame.
 """
 
-from __future__ import annotations
+from cardspend.statements import reference_sql, reference_sql_names
 
-from importlib import resources
-
-
-def reference_sql(name: str) -> str:
-    """Text of the SQL statement of query ``name``."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-
-
-def reference_sql_names() -> list[str]:
-    """Queries that have a SQL statement."""
-    return sorted(
-        p.name[: -len(".sql")]
-        for p in resources.files(__package__).iterdir()
-        if p.name.endswith(".sql")
-    )
+__all__ = ["reference_sql", "reference_sql_names"]

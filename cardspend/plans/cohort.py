@@ -31,7 +31,7 @@ def _cohort_accounts(accounts: DataFrame, status: str) -> DataFrame:
     )
 
 
-def cohort_customer_count(
+def cohort_matches(
     purchases: DataFrame,
     accounts: DataFrame,
     merchants: DataFrame,
@@ -40,17 +40,32 @@ def cohort_customer_count(
     status: str = ACTIVE,
     born_between: tuple[dt.date, dt.date] = COHORT_BIRTHS,
 ) -> DataFrame:
-    """One row, ``unique_customers``: distinct customers with a purchase in ``period`` at a
-    merchant of ``merchant_type`` through an account of ``status`` born in ``born_between``.
+    """``customer_id`` of every purchase in ``period`` at a merchant of ``merchant_type`` through
+    an account of ``status`` born in ``born_between``. Works on batch and streaming purchases.
 
-    Amounts are ignored. A repeated merchant or account id qualifies if any of its rows does.
-    The date test is a range, so it reaches the Parquet scan.
+    Amounts are ignored. A repeated merchant id qualifies if any of its rows does (a semi-join,
+    so merchant repeats never multiply purchases). The date test is a range, so it reaches the
+    Parquet scan.
     """
     tx = purchases.where(in_period("purchase_date", period)).select("account_id", "merchant_id")
     mer = merchants.where(label_matches("merchant_type", merchant_type)).select("merchant_id")
     lo, hi = born_between
     acc = _cohort_accounts(accounts, status).where(F.col("birth_date").between(lo, hi))
-    matched = tx.join(mer, "merchant_id", "left_semi").join(acc, "account_id")
+    return tx.join(mer, "merchant_id", "left_semi").join(acc, "account_id").select("customer_id")
+
+
+def cohort_customer_count(
+    purchases: DataFrame,
+    accounts: DataFrame,
+    merchants: DataFrame,
+    period: Period = COHORT_PERIOD,
+    merchant_type: str = COHORT_MERCHANT_TYPE,
+    status: str = ACTIVE,
+    born_between: tuple[dt.date, dt.date] = COHORT_BIRTHS,
+) -> DataFrame:
+    """One row, ``unique_customers``: distinct customers among ``cohort_matches``; 0 on empty
+    input."""
+    matched = cohort_matches(purchases, accounts, merchants, period, merchant_type, status, born_between)
     return matched.agg(F.count_distinct("customer_id").alias("unique_customers"))
 
 
