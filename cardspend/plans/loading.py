@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from cardspend.functions import age_at
 from cardspend.operators.keys import consecutive_keys
-from cardspend.settings import AGE_AS_OF
+from cardspend.settings import AGE_AS_OF, materialize
 from cardspend.sources import ensure_database, raw_tables, write_table
 
 CONSTRAINTS = [
@@ -92,7 +92,9 @@ def _violation_counts(df: DataFrame, names: list[str]) -> DataFrame:
 
 def _split_write(df: DataFrame, table: str) -> DataFrame:
     """Write rows without violations to ``table`` and the others to ``<table>_rejects``;
-    return the stored rejects."""
+    return the stored rejects. The checked rows are materialized once, so the constraint joins
+    are not run again for the second write."""
+    df = materialize(df)
     write_table(df.where(F.size("violations") == 0).drop("violations"), table)
     return write_table(df.where(F.size("violations") > 0), f"{table}_rejects")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardspend.functions import age_at, canonical_label, in_period, label_matches, month_start, ratio, utc_date
 from cardspend.operators.keys import distinct_per_key, key_repeats, orphans
 from cardspend.operators.sampling import fixed_size_sample
-from cardspend.settings import ANALYSIS_PERIOD, HISTORY_PERIOD, INACTIVE, VALID_AGES, Period
+from cardspend.settings import ANALYSIS_PERIOD, HISTORY_PERIOD, INACTIVE, VALID_AGES, Period, materialize
 from cardspend.sources import raw_tables, write_table
 from cardspend.sources.schemas import RAW_TABLES
 
@@ -248,7 +248,7 @@ def purchase_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every purchase row, store passing rows in ``purchases_clean`` and failing rows, with
     their reason, in ``purchases_quarantine``. Returns all tagged rows from the stored tables."""
     t = raw_tables(spark, data_dir)
-    tagged = tag_purchases(t.purchases, t.accounts, t.merchants)
+    tagged = materialize(tag_purchases(t.purchases, t.accounts, t.merchants))
     clean = write_table(tagged.where(F.col("reason").isNull()).drop("reason"), "purchases_clean")
     held = write_table(tagged.where(F.col("reason").isNotNull()), "purchases_quarantine")
     return clean.withColumn("reason", F.lit(None).cast("string")).unionByName(held)

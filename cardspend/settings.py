@@ -7,6 +7,7 @@ as keyword arguments so that other periods can be analysed without code changes.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -102,3 +103,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def checkpoint_path(spark: SparkSession, *parts: str) -> str:
     return _join(checkpoint_root(spark), *parts)
+
+
+def materialize(df):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and return a DataFrame
+    reading it back.
+
+    Used where one result feeds several actions (a table split into two writes, a model fitted
+    over many passes): the rows are computed once, the lineage ends at the stored files, and a
+    lost executor recomputes nothing upstream of them. Each call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = checkpoint_path(spark, "materialized", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
