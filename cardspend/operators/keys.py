@@ -56,29 +56,47 @@ def consecutive_keys(
     out: str,
     start: int = 1,
     buckets: int | None = None,
+    chunk: int = 1 << 20,
 ) -> DataFrame:
     """Add ``out`` = ``start``, ``start + 1``, ... in the order of ``order_by`` with no gaps.
 
-    A global ``row_number`` would sort every row in one task. Instead rows are range-partitioned
-    on the sort columns, numbered within their partition, and each partition's offset is the
-    number of rows in the partitions before it; the per-partition counts are one row per
-    partition. Strings compare as UTF-8 bytes and nulls sort first. Rows that tie on every
-    ``order_by`` column are interchangeable, and the result then depends on nothing else.
+    Rows are ordered by ``order_by`` and then by their remaining columns; strings compare as
+    UTF-8 bytes and nulls sort first. Identical rows are interchangeable, so the result depends
+    only on the rows, never on how the input is split. All columns must be sortable.
+
+    A global ``row_number`` would sort every row in one task, and range partitioning alone would
+    put every copy of a repeated row into one partition. Instead, copies are first counted into
+    one weighted row each (combined map-side, so a row repeated a billion times moves as a few
+    partial counts). The distinct rows are range-partitioned and numbered within their
+    partition by a running sum of the weights, and each partition's offset comes from the
+    per-partition totals, one row per partition. Each distinct row then holds a block of
+    consecutive keys. Blocks are cut into pieces of at most ``chunk`` keys, and the pieces are
+    spread over the cluster before they are expanded back into rows, so no task expands more
+    than ``chunk`` keys of one block.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(c).asc_nulls_first() for c in order_by]
-    part = F.spark_partition_id().alias("__part")
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    numbered = ranged.select("*", part).withColumn(
-        "__pos", F.row_number().over(Window.partitionBy("__part").orderBy(*order))
-    )
-    sizes = numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    rest = [c for c in df.columns if c not in order_by]
+    order = [F.col(c).asc_nulls_first() for c in [*order_by, *rest]]
+    weighted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    ranged = weighted.repartitionByRange(n, *order).select("*", F.spark_partition_id().alias("__part"))
+    earlier = Window.partitionBy("__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    numbered = ranged.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+    sizes = ranged.groupBy("__part").agg(F.sum("__n").alias("__size"))
     offsets = sizes.select(
         "__part",
-        (F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("__offset"),
-    ).fillna(0, ["__offset"])
-    keyed = numbered.join(F.broadcast(offsets), "__part")
-    key = (F.lit(start - 1) + F.col("__offset") + F.col("__pos")).cast("long").alias(out)
-    return keyed.select(key, *df.columns)
+        F.coalesce(
+            F.sum("__size").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("__offset"),
+    )
+    blocks = numbered.join(F.broadcast(offsets), "__part").withColumn(
+        "__first", (F.lit(start) + F.col("__offset") + F.col("__before")).cast("long")
+    )
+    step = F.lit(chunk).cast("long")
+    pieces = blocks.withColumn("__piece", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__n") - 1, step)))
+    spread = pieces.repartition(n, "__first", "__piece")
+    last = F.least(F.col("__piece") + step, F.col("__n")) - 1
+    rows = spread.withColumn("__i", F.explode(F.sequence(F.col("__piece"), last)))
+    key = (F.col("__first") + F.col("__i")).alias(out)
+    return rows.select(key, *df.columns)
