@@ -98,6 +98,89 @@ def quality_rules(
     )
 
 
+MONTHLY_RULES = [
+    "nonpositive_amount",
+    "unknown_account",
+    "inactive_transactions",
+    "inactive_customers",
+    "implausible_age",
+]
+
+
+def monthly_quality_incidents(
+    purchases: DataFrame, accounts: DataFrame, ages: tuple[int, int] = VALID_AGES
+) -> DataFrame:
+    """Five rules per purchase month, over all dates, to show when bad rows start or stop.
+
+    Columns month, rule, incidents, population, rate; purchases without a date form the null
+    month. Row rules count purchase rows: amount <= 0, and an account id that is null or absent
+    from accounts, both over the month's rows. Joined rules follow the spending report:
+    inactive_transactions counts joined (purchase, account row) pairs through an inactive
+    account row over the month's purchase rows, and the two customer rules count distinct
+    customers with an inactive joined row, or aged outside ``ages`` at some purchase, over the
+    distinct customers on joined rows that month.
+
+    Purchases are first reduced to one row per (month, account), with their first and last
+    date; the join to accounts then moves those rows instead of every purchase. Completed years
+    never decrease with the date, so the age at the first and last purchase decides whether any
+    purchase of the group had an implausible age. The reduced rows feed both the row rules and
+    the joined rules, so they are stored once and purchases are scanned once.
+    """
+    d = F.col("purchase_date")
+    per_account = purchases.groupBy(month_start(d).alias("month"), "account_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("amount") <= 0).alias("nonpositive"),
+        F.min(d).alias("first_date"),
+        F.max(d).alias("last_date"),
+    )
+    per_account = materialize(per_account)
+    lo, hi = ages
+    acc = accounts.select(
+        F.col("account_id").alias("__acc"),
+        "customer_id",
+        F.coalesce(label_matches("status", INACTIVE), F.lit(False)).alias("inactive"),
+        "birth_date",
+    )
+    known = accounts.select(F.col("account_id").alias("__known")).distinct()
+    rows = per_account.join(known, F.col("account_id") == F.col("__known"), "left").groupBy("month").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("nonpositive").alias("nonpositive"),
+        F.sum(F.when(F.col("__known").isNull(), F.col("rows")).otherwise(0)).alias("unknown"),
+    )
+    joined = per_account.join(acc, F.col("account_id") == F.col("__acc"))
+    implausible = F.coalesce(
+        (age_at("birth_date", "first_date") < lo) | (age_at("birth_date", "last_date") > hi), F.lit(False)
+    )
+    per_customer = joined.groupBy("month", "customer_id").agg(
+        F.sum(F.when(F.col("inactive"), F.col("rows")).otherwise(0)).alias("inactive_rows"),
+        F.max("inactive").alias("any_inactive"),
+        F.max(implausible).alias("any_implausible"),
+    )
+    customers = per_customer.groupBy("month").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("inactive_rows").alias("inactive_rows"),
+        F.count_if("any_inactive").alias("inactive_customers"),
+        F.count_if("any_implausible").alias("implausible"),
+    )
+    both = rows.join(customers, rows["month"].eqNullSafe(customers["month"]), "left").select(
+        rows["month"],
+        "rows",
+        "nonpositive",
+        "unknown",
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ["customers", "inactive_rows", "inactive_customers", "implausible"]],
+    )
+    pairs = [
+        ("nonpositive_amount", "nonpositive", "rows"),
+        ("unknown_account", "unknown", "rows"),
+        ("inactive_transactions", "inactive_rows", "rows"),
+        ("inactive_customers", "inactive_customers", "customers"),
+        ("implausible_age", "implausible", "customers"),
+    ]
+    parts = ", ".join(f"'{r}', CAST({i} AS BIGINT), CAST({p} AS BIGINT)" for r, i, p in pairs)
+    long = both.selectExpr("month", f"stack({len(pairs)}, {parts}) AS (rule, incidents, population)")
+    return long.select("month", "rule", "incidents", "population", ratio("incidents", "population").alias("rate"))
+
+
 def _count(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("long").alias("offending")).select(
         F.lit(name).alias("check_name"), "offending"
@@ -207,6 +290,12 @@ def spending_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(quality_rules(t.purchases, t.accounts), "spending_quality_report")
 
 
+def quality_incidents_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five monthly quality rules over every purchase month in the raw tables."""
+    t = raw_tables(spark, data_dir)
+    return monthly_quality_incidents(t.purchases, t.accounts)
+
+
 def key_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = raw_tables(spark, data_dir)
     return key_integrity(t.purchases, t.accounts, t.segments, t.merchants)
