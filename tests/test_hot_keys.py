@@ -24,7 +24,7 @@ from cardspend.operators.components import min_label_components
 from cardspend.operators.keys import consecutive_keys
 from cardspend.operators.ranking import top_k_per_group
 from cardspend.operators.sampling import fixed_size_sample
-from cardspend.plans import reference_sql
+from cardspend.plans import quality, reference_sql
 from conftest import TABLES, assert_same_rows, duck, spark_rows
 from test_reference_sql import JOBS
 
@@ -115,6 +115,38 @@ def test_fixed_size_sample_with_a_hot_copy_group(spark):
     assert all(have[r] >= n for r, n in want.items())
 
 
+def _copy_share(rows) -> float:
+    return sum(1 for r in rows if r[1] == "same") / len(rows)
+
+
+def test_fixed_size_sample_draws_copies_independently(spark):
+    # 3000 copies of one row among 9000: a 900-row sample holds about 300 of them (sd about 13)
+    rows = [(1, "same")] * 3000 + [(i, f"v{i}") for i in range(6000)]
+    base = spark.createDataFrame(rows, "id long, tag string").repartition(7)
+    got = fixed_size_sample(base, 900, seed=3).collect()
+    assert len(got) == 900
+    assert _copy_share(got) == pytest.approx(1 / 3, abs=0.08)
+
+
+def test_audit_sample_draws_stored_copies_independently(spark, scratch, odd):
+    out = os.path.join(scratch, "copies", "purchases.parquet")
+    os.makedirs(out)
+    day, loaded = dt.date(2023, 3, 15), dt.datetime(2023, 3, 16, 12, tzinfo=dt.timezone.utc)
+    rows = [(HOT_TXN, HOT_ACCOUNT, 1, day, Decimal("123.45"), loaded)] * 3000
+    rows += [(i, i, 2, day, Decimal("1.00"), loaded) for i in range(6000)]
+    frame = pd.DataFrame(rows, columns=["txn_id", "account_id", "merchant_id", "purchase_date", "amount", "loaded_at"])
+    schema = pq.read_schema(os.path.join(odd, "purchases.parquet"))
+    for part in range(3):
+        chunk = pa.Table.from_pandas(frame.iloc[part::3], schema=schema, preserve_index=False)
+        pq.write_table(chunk, os.path.join(out, f"part-{part}.parquet"))
+    a = quality.purchase_audit_sample(spark, os.path.dirname(out), n=900, seed=5).collect()
+    b = quality.purchase_audit_sample(spark, os.path.dirname(out), n=900, seed=5).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    assert len(a) == 900
+    copies = sum(1 for r in a if r.txn_id == HOT_TXN) / len(a)
+    assert copies == pytest.approx(1 / 3, abs=0.08)
+
+
 def _hot_purchases(n: int, restaurant: int) -> pd.DataFrame:
     """Purchases through one account at one merchant; a third are copies of a single row and
     half of the rest share one transaction id. Dates cover the analysis period, the cohort month
