@@ -12,7 +12,7 @@ from cardspend.functions import age_at, canonical_label, in_period, label_matche
 from cardspend.operators.keys import distinct_per_key, key_repeats, orphans
 from cardspend.operators.sampling import fixed_size_sample
 from cardspend.settings import ANALYSIS_PERIOD, HISTORY_PERIOD, INACTIVE, VALID_AGES, Period, materialize
-from cardspend.sources import raw_tables, write_table
+from cardspend.sources import raw_tables, write_split, write_table
 from cardspend.sources.schemas import RAW_TABLES
 
 
@@ -334,13 +334,25 @@ def repeated_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag every purchase row, store passing rows in ``purchases_clean`` and failing rows, with
-    their reason, in ``purchases_quarantine``. Returns all tagged rows from the stored tables."""
+    """Tag every purchase row, then make passing rows available as ``purchases_clean`` and
+    failing rows, with their reason, as ``purchases_quarantine``. Returns all tagged rows as
+    stored.
+
+    The tagged rows are written once, partitioned by whether they are held, and the two names
+    are views over the two partitions, so the fact is scanned, joined and written a single time.
+    """
     t = raw_tables(spark, data_dir)
-    tagged = materialize(tag_purchases(t.purchases, t.accounts, t.merchants))
-    clean = write_table(tagged.where(F.col("reason").isNull()).drop("reason"), "purchases_clean")
-    held = write_table(tagged.where(F.col("reason").isNotNull()), "purchases_quarantine")
-    return clean.withColumn("reason", F.lit(None).cast("string")).unionByName(held)
+    tagged = tag_purchases(t.purchases, t.accounts, t.merchants)
+    columns = [c for c in tagged.columns if c != "reason"]
+    stored = write_split(
+        tagged.withColumn("held", F.col("reason").isNotNull()),
+        "purchases_screened",
+        "held",
+        true_view="purchases_quarantine",
+        false_view="purchases_clean",
+        false_columns=columns,
+    )
+    return stored.drop("held")
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

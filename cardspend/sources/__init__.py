@@ -1,7 +1,7 @@
 """Schemas, raw readers and writers."""
 
 from cardspend.sources.raw import RawTables, raw_tables, read_raw, table_path
-from cardspend.sources.sinks import ensure_database, ensure_table, export_csv, write_table
+from cardspend.sources.sinks import ensure_database, ensure_table, export_csv, write_split, write_table
 
 __all__ = [
     "RawTables",
@@ -11,5 +11,6 @@ __all__ = [
     "raw_tables",
     "read_raw",
     "table_path",
+    "write_split",
     "write_table",
 ]

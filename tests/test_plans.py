@@ -90,3 +90,14 @@ def test_base_joins_fact_once_per_dimension_key(spark, sf001):
     tree = text.split("\n\n")[0]
     joins = [line for line in tree.splitlines() if "Join" in line]
     assert len(joins) == 3
+
+
+def test_quarantine_views_read_one_partition_each(spark, odd):
+    stored = quality.purchase_quarantine(spark, odd)
+    clean = spark.table("cardspend.purchases_clean")
+    held = spark.table("cardspend.purchases_quarantine")
+    assert "reason" not in clean.columns and "held" not in held.columns
+    assert clean.count() == stored.where("reason IS NULL").count()
+    assert held.count() == stored.where("reason IS NOT NULL").count() > 0
+    assert held.where("reason IS NULL").count() == 0
+    assert re.search(r"PartitionFilters: \[[^\]]*NOT held", plan_text(clean))
