@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 from cardspend.functions import age_at
 from cardspend.operators.keys import consecutive_keys
-from cardspend.settings import AGE_AS_OF, materialize
-from cardspend.sources import ensure_database, raw_tables, write_table
+from cardspend.settings import AGE_AS_OF
+from cardspend.sources import ensure_database, raw_tables, write_split, write_table
 
 CONSTRAINTS = [
     "pk_merchants",
@@ -91,12 +91,19 @@ def _violation_counts(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def _split_write(df: DataFrame, table: str) -> DataFrame:
-    """Write rows without violations to ``table`` and the others to ``<table>_rejects``;
-    return the stored rejects. The checked rows are materialized once, so the constraint joins
-    are not run again for the second write."""
-    df = materialize(df)
-    write_table(df.where(F.size("violations") == 0).drop("violations"), table)
-    return write_table(df.where(F.size("violations") > 0), f"{table}_rejects")
+    """Store checked rows once, partitioned by whether they break a constraint, as
+    ``<table>_checked``; ``table`` is a view of the passing rows without ``violations`` and
+    ``<table>_rejects`` a view of the others. The constraint joins run once and each view reads
+    only its own partition folder. Returns the stored rejects."""
+    stored = write_split(
+        df.withColumn("rejected", F.size("violations") > 0),
+        f"{table}_checked",
+        "rejected",
+        true_view=f"{table}_rejects",
+        false_view=table,
+        false_columns=[c for c in df.columns if c != "violations"],
+    )
+    return stored.where(F.col("rejected")).drop("rejected")
 
 
 def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
