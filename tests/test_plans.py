@@ -11,7 +11,8 @@ import re
 
 import pytest
 
-from cardspend.plans import base, cohort, customers, kpis, quality, rft
+from cardspend.plans import base, cohort, customers, kpis, loading, quality, rft
+from cardspend.sources import raw_tables
 
 
 def plan_text(df) -> str:
@@ -101,3 +102,25 @@ def test_quarantine_views_read_one_partition_each(spark, odd):
     assert held.count() == stored.where("reason IS NOT NULL").count() > 0
     assert held.where("reason IS NULL").count() == 0
     assert re.search(r"PartitionFilters: \[[^\]]*NOT held", plan_text(clean))
+
+
+def test_star_schema_views_split_every_row_once(spark, odd):
+    raw = raw_tables(spark, odd)
+    first = sorted(loading.star_schema_load(spark, odd).collect())
+    for table, source in (
+        ("dim_merchants", raw.merchants),
+        ("dim_accounts", raw.accounts),
+        ("fact_purchases", raw.purchases),
+    ):
+        clean = spark.table(f"cardspend.{table}")
+        rejects = spark.table(f"cardspend.{table}_rejects")
+        assert clean.columns == source.columns
+        assert "rejected" not in rejects.columns
+        assert clean.count() + rejects.count() == source.count()
+        assert rejects.where("size(violations) = 0").count() == 0
+        assert re.search(r"PartitionFilters: \[[^\]]*NOT rejected", plan_text(clean))
+    assert spark.table("cardspend.fact_purchases_rejects").count() > 0
+    assert sorted(loading.star_schema_load(spark, odd).collect()) == first
+    assert spark.table("cardspend.fact_purchases").count() + spark.table(
+        "cardspend.fact_purchases_rejects"
+    ).count() == raw.purchases.count()
