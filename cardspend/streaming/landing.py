@@ -3,7 +3,9 @@ merchant totals closed after a grace period."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,6 +149,24 @@ def _raw_day_totals(rows: DataFrame) -> DataFrame:
     )
 
 
+def _month_at_or_after(day: dt.date, shift: int) -> Column:
+    """``month`` is not before the month of ``day + shift`` days (true if that underflows)."""
+    try:
+        first = (day + dt.timedelta(days=shift)).replace(day=1)
+    except OverflowError:
+        return F.lit(True)
+    return F.col("month") >= F.lit(first)
+
+
+def _month_at_or_before(day: dt.date, shift: int) -> Column:
+    """``month`` is not after the month of ``day + shift`` days (false if that underflows)."""
+    try:
+        first = (day + dt.timedelta(days=shift)).replace(day=1)
+    except OverflowError:
+        return F.lit(False)
+    return F.col("month") <= F.lit(first)
+
+
 def _day_totals(partials: DataFrame) -> DataFrame:
     return partials.groupBy("purchase_date", "merchant_id").agg(
         F.sum("purchases").cast("long").alias("purchases"),
@@ -186,10 +206,12 @@ def streaming_merchant_daily_totals(
         ).first()
         if now is None:
             return
+        # Days closing now lie in (before - grace, now - grace]; the month bounds let the scan
+        # skip every month folder outside that window instead of reading all history.
         closes = F.date_add("purchase_date", GRACE_DAYS)
-        newly = closes <= F.lit(now)
+        newly = _month_at_or_before(now, -GRACE_DAYS) & (closes <= F.lit(now))
         if before is not None:
-            newly = newly & (closes > F.lit(before))
+            newly = newly & _month_at_or_after(before, 1 - GRACE_DAYS) & (closes > F.lit(before))
         closed.write(_day_totals(partials.read(session).where(newly)), batch_id)
 
     run_available(
@@ -199,5 +221,7 @@ def streaming_merchant_daily_totals(
     now = progress.read(spark).agg(F.max("max_load_date")).first()[0]
     still_open = partials.read(spark)
     if now is not None:
-        still_open = still_open.where(F.date_add("purchase_date", GRACE_DAYS) > F.lit(now))
+        still_open = still_open.where(
+            _month_at_or_after(now, 1 - GRACE_DAYS) & (F.date_add("purchase_date", GRACE_DAYS) > F.lit(now))
+        )
     return done.unionByName(_day_totals(still_open))
