@@ -185,3 +185,28 @@ def test_inactive_model_separates_built_accounts(spark):
     scored = models.score_accounts(model, feats).collect()
     assert len(scored) == 401
     assert all(0.0 <= r.p_inactive <= 1.0 for r in scored)
+
+
+def test_account_features_count_months_and_types_exactly(spark):
+    # Made-up rows for the test: account 1 buys repeatedly in two months from two types plus a
+    # merchant without a type; account 2 only buys outside the period; account 3 never buys.
+    acc = spark.createDataFrame(
+        [(1, 11, dt.date(1990, 1, 1), "F", "Activo"), (2, 12, None, "M", "Inactivo"), (3, 13, None, None, None)],
+        "account_id long, customer_id long, birth_date date, sex string, status string",
+    )
+    rows = [(t, 1, m, dt.date(2023, 1 + t % 2, 5), Decimal("10.00")) for t, m in enumerate([1, 1, 2, 2, 3, 9] * 50)]
+    rows += [(1000, 2, 1, dt.date(2021, 1, 1), Decimal("5.00")), (1001, 1, 1, dt.date(2023, 3, 1), Decimal("-1.00"))]
+    pur = spark.createDataFrame(
+        [(*r, dt.datetime(2025, 1, 1)) for r in rows],
+        "txn_id long, account_id long, merchant_id long, purchase_date date, amount decimal(12,2), loaded_at timestamp",
+    )
+    mer = spark.createDataFrame(
+        [(1, "A", "Restaurante"), (2, "B", "Moda"), (2, "B2", "Moda"), (3, "C", None)],
+        "merchant_id long, merchant_name string, merchant_type string",
+    )
+    seg = spark.createDataFrame([(11, " Masivo ", "Activo")], "customer_id long, segment string, status string")
+    got = {r.account_id: r for r in models.account_features(pur, acc, seg, mer).collect()}
+    assert (got[1].n_purchases, got[1].active_months, got[1].merchant_types) == (300.0, 2.0, 2.0)
+    assert (got[1].segment, got[1].inactive) == ("masivo", 0.0)
+    assert (got[2].n_purchases, got[2].active_months, got[2].merchant_types, got[2].inactive) == (0.0, 0.0, 0.0, 1.0)
+    assert (got[3].active_months, got[3].segment, got[3].inactive) == (0.0, "unknown", None)
