@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardspend.functions import age_at, in_period, label_matches, month_start, ratio, whole_months_between
 from cardspend.functions.labels import with_canonical
-from cardspend.operators.components import min_label_components
+from cardspend.operators.components import hub_components
 from cardspend.operators.ranking import top_k, top_k_per_group
 from cardspend.settings import (
     ACTIVE,
@@ -171,7 +171,7 @@ def households(accounts: DataFrame) -> DataFrame:
     pairs = accounts.select("account_id", "customer_id").distinct()
     shared = pairs.groupBy("account_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     links = pairs.join(shared.select("account_id"), "account_id", "left_semi")
-    comps = min_label_components(links, "customer_id", "account_id")
+    comps = hub_components(links, "customer_id", "account_id")
     customers = accounts.select("customer_id").distinct()
     grouped = customers.join(comps, "customer_id", "left").select(
         "customer_id", F.coalesce("component", "customer_id").alias("group_id")

@@ -111,9 +111,12 @@ def materialize(df):
 
     Used where one result feeds several actions (a table split into two writes, a model fitted
     over many passes): the rows are computed once, the lineage ends at the stored files, and a
-    lost executor recomputes nothing upstream of them. Each call writes a new folder.
+    lost executor recomputes nothing upstream of them. Each call writes a new folder, which is
+    removed when the application ends.
     """
     spark = df.sparkSession
     path = checkpoint_path(spark, "materialized", uuid.uuid4().hex)
     df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardspend.operators.components import min_label_components
+from cardspend.operators.components import hub_components
 from cardspend.operators.sampling import fixed_size_sample
 from cardspend.plans import approx, customers, models, profiles, reference_sql
 from cardspend.plans.base import base_from_dir
@@ -102,7 +102,7 @@ def test_components_follow_long_chains(spark):
     edges = [(i, 100 + i) for i in range(1, 13)] + [(i + 1, 100 + i) for i in range(1, 12)]
     edges += [(50, 900), (51, 900), (77, 901), (77, 901)]
     df = spark.createDataFrame(edges, "member long, hub long")
-    got = {r.member: r.component for r in min_label_components(df, "member", "hub").collect()}
+    got = {r.member: r.component for r in hub_components(df, "member", "hub").collect()}
     want = _union_find(edges)
     assert got == {m: g for m, (g, _) in want.items()}
 

@@ -20,7 +20,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cardspend.operators.components import min_label_components
+from cardspend.operators.components import hub_components
 from cardspend.operators.keys import consecutive_keys
 from cardspend.operators.ranking import top_k_per_group
 from cardspend.operators.sampling import fixed_size_sample
@@ -98,7 +98,7 @@ def test_components_with_one_hub_holding_a_third_of_members(spark):
     edges += [(m, 1000 + m) for m in range(400, 900)] + [(m + 1, 1000 + m) for m in range(400, 899, 2)]
     edges += [(399, 5000), (950, 5000), (950, 5001), (951, 5001), (952, 6000)] + edges[:20]
     df = spark.createDataFrame(edges, "customer_id long, account_id long")
-    got = {r.customer_id: r.component for r in min_label_components(df, "customer_id", "account_id").collect()}
+    got = {r.customer_id: r.component for r in hub_components(df, "customer_id", "account_id").collect()}
     assert got == _union_find(edges)
 
 
@@ -201,3 +201,11 @@ def test_job_matches_sql_with_hot_keys(spark, hot, name):
     want = duck(hot, reference_sql(name))
     assert len(want) > 0
     assert_same_rows(spark_rows(got), want)
+
+
+def test_long_chain_forms_one_component(spark):
+    """A thousand accounts, each shared by two neighbouring customers, link everyone."""
+    df = spark.range(1000).selectExpr("explode(array(id, id + 1)) as customer_id", "id as account_id")
+    got = hub_components(df, "customer_id", "account_id")
+    assert got.count() == 1001
+    assert [r.component for r in got.select("component").distinct().collect()] == [0]
