@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cardspend.llm.tables import documents
+from cardspend.llm.tables import documents, texts
 from cardspend.settings import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -97,7 +97,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS,
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, kind long, part long, rank long"
     schema += ", ids binary" if keep_ids else ""
     names = [x.split()[0] for x in schema.split(", ")]
-    return docs.select("doc_id", "text").mapInPandas(cut, schema)
+    return texts(docs).mapInPandas(cut, schema)
 
 
 def _best_pattern(value: np.ndarray, size: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:

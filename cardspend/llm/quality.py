@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardspend.llm.labelled import id_remainder, labelled_sample
-from cardspend.llm.tables import documents, labels
+from cardspend.llm.tables import documents, labels, texts
 
 MAX_SAMPLE = 10_000
 NOT_SYMBOLS = (string.ascii_letters + string.digits + string.whitespace).encode() + bytes(range(128, 256))
@@ -137,7 +137,7 @@ def score_documents(docs: DataFrame, model: Trees) -> DataFrame:
             if len(batch):
                 yield pd.DataFrame({"doc_id": batch.doc_id, "score": predict(model, _table(batch.text))})
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
+    return texts(docs).mapInPandas(score, "doc_id long, score double")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

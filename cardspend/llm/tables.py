@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +20,10 @@ def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
+def texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents that have an id; null texts become empty."""
+    return docs.where("doc_id is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from cardspend.llm.labelled import id_remainder, labelled_sample
-from cardspend.llm.tables import documents, labels
+from cardspend.llm.tables import documents, labels, texts
 
 # Sentence ends are tokens of their own.
 TOKENS = re.compile(r"\w+|[.!?\n]")
@@ -127,7 +127,7 @@ def score_documents(docs: DataFrame, model: tuple[np.ndarray, float], threshold:
                 offending.append(np.flatnonzero(p >= threshold).astype(np.int32))
             yield pd.DataFrame({"doc_id": batch.doc_id, "score": scores, "sentences": offending})
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double, sentences array<int>")
+    return texts(docs).mapInPandas(score, "doc_id long, score double, sentences array<int>")
 
 
 def train(docs: DataFrame, marks: DataFrame, max_sample: int = MAX_SAMPLE) -> tuple[np.ndarray, float]:
