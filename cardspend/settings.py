@@ -61,6 +61,8 @@ INACTIVE = "Inactivo"
 
 # Setting that overrides where jobs write their tables.
 OUTPUT_DIR_CONF = "cardspend.output.dir"
+# Spark's setting to drop the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Database that written tables are registered in.
 DATABASE = "cardspend"
 
@@ -112,11 +114,16 @@ def materialize(df):
     Used where one result feeds several actions (a table split into two writes, a model fitted
     over many passes): the rows are computed once, the lineage ends at the stored files, and a
     lost executor recomputes nothing upstream of them. Each call writes a new folder, which is
-    removed when the application ends.
+    removed when the application ends. The shuffle files behind it go as soon as it is written.
     """
     spark = df.sparkSession
     path = checkpoint_path(spark, "materialized", uuid.uuid4().hex)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
