@@ -10,6 +10,7 @@ and disguised forms.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,21 +34,19 @@ def _features(word: str) -> tuple[int, int, int]:
     return tuple(xxh32_intdigest(x) % DIMENSIONS for x in (word, "^" + word[:4], word[-3:] + "$"))
 
 
-def _sentence_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features, the sentence of each, and the document of each sentence."""
-    known: dict[str, tuple[int, int, int]] = {}
-    features, sentence_of, document_of = [], [], []
+def _sentence_words(texts: pd.Series) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words, the word and sentence of every place, and the document of each sentence."""
+    known: dict[str, int] = {}
+    words, sentence_of, document_of = array("i"), array("i"), array("i")
     for doc, text in enumerate(texts):
         document_of.append(doc)
         for token in TOKENS.findall(text.lower()):
             if token in SENTENCE_ENDS:
                 document_of.append(doc)
-                continue
-            if token not in known:
-                known[token] = _features(token)
-            features.extend(known[token])
-            sentence_of.extend([len(document_of) - 1] * 3)
-    return np.array(features, np.int64), np.array(sentence_of, np.int64), np.array(document_of, np.int64)
+            else:
+                words.append(known.setdefault(token, len(known)))
+                sentence_of.append(len(document_of) - 1)
+    return list(known), *(np.frombuffer(x, np.int32) if x else np.zeros(0, np.int32) for x in (words, sentence_of, document_of))
 
 
 def fit(sample: pd.DataFrame, rounds: int = 120, min_documents: int = 4) -> tuple[np.ndarray, float]:
@@ -60,23 +59,30 @@ def fit(sample: pd.DataFrame, rounds: int = 120, min_documents: int = 4) -> tupl
     rate = (y.sum() + 0.5) / (len(y) + 1)
     if len(np.unique(y)) < 2:
         return weights, float(np.log(rate / (1 - rate)))
-    feature, sentence, document = _sentence_features(sample.text.tolist())
-    pairs = np.unique(document[sentence] * DIMENSIONS + feature)
-    frequent = np.bincount(pairs % DIMENSIONS, minlength=DIMENSIONS) >= min_documents
-    names, feature = np.unique(feature[frequent[feature]], return_inverse=True), feature
-    names, keep = names[0], frequent[feature]
-    feature, sentence = np.searchsorted(names, feature[keep]), sentence[keep]
+    names, word, sentence, document = _sentence_words(sample.text)
+    features = np.array([_features(name) for name in names], np.int64).reshape(-1, 3)
+    holders = np.zeros(DIMENSIONS, np.int64)
+    for own in np.split(word, np.searchsorted(document[sentence], np.arange(1, len(y)))):
+        holders[np.unique(features[np.unique(own)])] += 1
+    names = np.flatnonzero(holders >= min_documents)
+    # Rare features share a last place that stays at zero.
+    place = np.full(DIMENSIONS, len(names))
+    place[names] = np.arange(len(names))
+    features = place[features]
 
     w = np.zeros(len(names) + 1)
     w[-1] = -6.0
     mean, spread = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, rounds + 1):
-        z = np.bincount(sentence, w[feature], len(document)) + w[-1]
+        of_word = np.append(w[:-1], 0)[features].sum(1)
+        z = np.bincount(sentence, of_word[word], len(document)) + w[-1]
         p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
         clean = np.exp(np.bincount(document, np.log1p(-np.minimum(p, 1 - 1e-12)), len(y)))
         toxic = np.maximum(1 - clean, 1e-12)
         slope = p * ((toxic - y) / toxic)[document]
-        grad = np.append(np.bincount(feature, slope[sentence], len(names)), slope.sum()) / len(y)
+        of_word = np.bincount(word, slope[sentence], len(features))
+        of_feature = np.bincount(features.ravel(), np.repeat(of_word, 3), len(names) + 1)
+        grad = np.append(of_feature[:-1], slope.sum()) / len(y)
         grad[:-1] += 1e-5 * w[:-1]
         mean = 0.9 * mean + 0.1 * grad
         spread = 0.99 * spread + 0.01 * grad**2
