@@ -43,12 +43,14 @@ def _pk_broken(df: DataFrame, key: str) -> DataFrame:
 
 
 def _fk_broken(df: DataFrame, key: str, parent: DataFrame, name: str) -> DataFrame:
-    """``df`` plus ``name``: a non-null ``key`` that matches no ``parent`` row."""
-    known = parent.select(F.col(key).alias(f"__{name}")).distinct()
-    out = df.join(known, F.col(key) == F.col(f"__{name}"), "left")
-    return out.select(
-        *df.columns, (F.col(key).isNotNull() & F.col(f"__{name}").isNull()).alias(name)
+    """``df`` plus ``name``, a non-null ``key`` that matches no ``parent`` row, and
+    ``name_rejected``, one whose parent rows all break a constraint and are not loaded."""
+    known = parent.groupBy(F.col(key).alias(f"__{name}")).agg(
+        F.bool_and(F.size("violations") > 0).alias(f"{name}_rejected")
     )
+    out = df.join(known, F.col(key) == F.col(f"__{name}"), "left")
+    missing = F.col(key).isNotNull() & F.col(f"__{name}").isNull()
+    return out.select(*df.columns, missing.alias(name), f"{name}_rejected")
 
 
 def _violations(*flags: tuple[str, str]) -> F.Column:
@@ -71,14 +73,16 @@ def check_star_schema(
         ),
     )
     pur = _pk_broken(purchases, "txn_id")
-    pur = _fk_broken(pur, "merchant_id", merchants, "__fk_m")
-    pur = _fk_broken(pur, "account_id", accounts, "__fk_a")
+    pur = _fk_broken(pur, "merchant_id", mer, "__fk_m")
+    pur = _fk_broken(pur, "account_id", acc, "__fk_a")
     pur = pur.select(
         *purchases.columns,
         _violations(
             ("__pk_broken", "pk_purchases"),
             ("__fk_m", "fk_purchase_merchant"),
             ("__fk_a", "fk_purchase_account"),
+            ("__fk_m_rejected", "merchant_not_loaded"),
+            ("__fk_a_rejected", "account_not_loaded"),
         ).alias("violations"),
     )
     return pur, acc, mer

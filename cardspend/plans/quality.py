@@ -430,12 +430,12 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_audit_sample(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """A reproducible sample of exactly ``min(n, rows)`` raw purchase rows for manual audit.
 
-    Each stored row is told apart by its file and position in that file, so repeated copies of
+    Each stored row is told apart by its file's name and its position there, so repeated copies of
     a purchase are drawn independently and every stored row has the same chance.
     """
     purchases = raw_tables(spark, data_dir).purchases.select(
         "*",
-        F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.file_name").alias("__file"),
         F.col("_metadata.row_index").alias("__row"),
     )
     return fixed_size_sample(purchases, n, seed, row_id=("__file", "__row"))

@@ -67,21 +67,18 @@ def streaming_quality_counts(
     them per day."""
     source = source or default_source(data_dir)
     t = raw_tables(spark, data_dir)
-    partials = PartialStore(
-        f"{state_dir(spark, 'streaming_quality_counts', source)}/partials", QUALITY_PARTIAL
-    )
+    root = state_dir(spark, "streaming_quality_counts", source)
+    partials = PartialStore(f"{root}/partials", QUALITY_PARTIAL)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         partials.write(landing_flags(batch, t.accounts, t.merchants), batch_id)
 
-    run_available(purchase_stream(spark, source, max_files_per_trigger), "streaming_quality_counts", source, process)
+    run_available(purchase_stream(spark, source, max_files_per_trigger), root, process)
     stored = partials.read(spark)
     return stored.groupBy("load_date").agg(*[F.sum(c).cast("long").alias(c) for c in QUALITY_COUNTS])
 
 
-# Exact repeats share their loaded_at and rows land in loaded_at order, so the deduplication
-# state only needs to remember recent rows; older keys are dropped from state past this delay.
-DEDUP_STATE_DELAY = "7 days"
+CLEAN_PURCHASES = T.StructType([*PURCHASES.fields, T.StructField("load_date", T.DateType())])
 
 
 def streaming_purchase_dedup(
@@ -93,21 +90,27 @@ def streaming_purchase_dedup(
 ) -> DataFrame:
     """Append each distinct purchase row once to the clean table.
 
-    Spark's stateful deduplication keys on all six columns; the watermark on ``loaded_at``
-    bounds its state. The file sink's commit log makes each micro-batch land exactly once, so a
-    restart never writes a row twice.
+    Exact repeats share their load date, so each micro-batch is compared only with the stored rows
+    of its own load dates, however late and in whatever order files land. A re-run batch replaces
+    its own rows.
     """
     source = source or default_source(data_dir)
-    stream = purchase_stream(spark, source, max_files_per_trigger)
-    firsts = stream.withWatermark("loaded_at", DEDUP_STATE_DELAY).dropDuplicates(PURCHASES.fieldNames())
     out = path or f"{state_dir(spark, 'streaming_purchase_dedup', source)}/clean"
-    run_available(
-        firsts,
-        "streaming_purchase_dedup",
-        source,
-        sink=lambda w: w.format("parquet").option("path", out).outputMode("append"),
-    )
-    return read_or_empty(spark, out, PURCHASES)
+    clean = PartialStore(out, CLEAN_PURCHASES, ["load_date"])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        new = batch.distinct().withColumn("load_date", utc_date("loaded_at"))
+        earlier = clean.read(batch.sparkSession).where(F.col("batch_id") < batch_id)
+        stored = earlier.select(*[F.col(c).alias(f"stored_{c}") for c in CLEAN_PURCHASES.fieldNames()])
+        same = new["load_date"] == stored["stored_load_date"]
+        for c in PURCHASES.fieldNames():
+            same &= new[c].eqNullSafe(stored[f"stored_{c}"])
+        # An outer join, unlike an anti-join, lets Spark skip the folders of other load dates.
+        fresh = new.join(stored, same, "left").where("stored_load_date is null")
+        clean.write(fresh.select(*CLEAN_PURCHASES.fieldNames()), batch_id)
+
+    run_available(purchase_stream(spark, source, max_files_per_trigger), out, process)
+    return clean.read(spark).select(*PURCHASES.fieldNames())
 
 
 # A day's totals accept rows loaded before the start (UTC) of the third day after it.
@@ -185,8 +188,9 @@ def streaming_merchant_daily_totals(
 
     Each micro-batch writes its counted rows' partial totals and the latest load date it saw.
     Days that close in this batch are emitted once into the closed-days table (keyed by batch id,
-    so a re-run batch replaces its own output). The result is the closed days plus the totals of
-    days still open when the landed rows ran out.
+    so a re-run batch replaces its own output). Rows that were loaded in time but landed after
+    their day closed, in a file out of order, are emitted as additions to it. The result is the
+    closed days plus the totals of days still open when the landed rows ran out.
     """
     source = source or default_source(data_dir)
     root = state_dir(spark, "streaming_merchant_daily_totals", source)
@@ -212,10 +216,14 @@ def streaming_merchant_daily_totals(
         newly = _month_at_or_before(now, -GRACE_DAYS) & (closes <= F.lit(now))
         if before is not None:
             newly = newly & _month_at_or_after(before, 1 - GRACE_DAYS) & (closes > F.lit(before))
-        closed.write(_day_totals(partials.read(session).where(newly)), batch_id)
+        emitted = partials.read(session).where(newly)
+        if before is not None:
+            own = partials.read(session).where(F.col("batch_id") == batch_id)
+            emitted = emitted.unionByName(own.where(closes <= F.lit(before)))
+        closed.write(_day_totals(emitted), batch_id)
 
     run_available(
-        purchase_stream(spark, source, max_files_per_trigger), "streaming_merchant_daily_totals", source, process
+        purchase_stream(spark, source, max_files_per_trigger), root, process
     )
     done = closed.read(spark).select(*DAILY_OUT.fieldNames())
     now = progress.read(spark).agg(F.max("max_load_date")).first()[0]
@@ -224,4 +232,4 @@ def streaming_merchant_daily_totals(
         still_open = still_open.where(
             _month_at_or_after(now, 1 - GRACE_DAYS) & (F.date_add("purchase_date", GRACE_DAYS) > F.lit(now))
         )
-    return done.unionByName(_day_totals(still_open))
+    return _day_totals(done.unionByName(still_open.select(*DAILY_OUT.fieldNames())))

@@ -1,7 +1,7 @@
 """Shared pieces of the streaming jobs: the purchase stream, checkpoints and partial aggregates.
 
-Progress lives in a checkpoint folder per job and source, under the session's shared checkpoint
-folder, so a restarted job resumes where it stopped. Jobs run with the ``availableNow`` trigger:
+Progress lives in a checkpoint folder inside the job's output, so a restarted job resumes where it
+stopped, and a job with a new output folder starts from the first row. Jobs run with the ``availableNow`` trigger:
 each run processes what has landed since the last run, in micro-batches, and stops.
 
 Results that are not simple appends (counts, sums, distinct counts) are kept as **partial
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardspend.settings import checkpoint_path, output_path
+from cardspend.settings import output_path
 from cardspend.sources.raw import table_path
 from cardspend.sources.schemas import PURCHASES
 
@@ -60,19 +60,19 @@ def state_dir(spark: SparkSession, name: str, source: str) -> str:
 
 def run_available(
     stream: DataFrame,
-    name: str,
-    source: str,
+    output: str,
     process: Callable[[DataFrame, int], None] | None = None,
     sink: Callable | None = None,
 ) -> None:
     """Run ``stream`` until everything that has landed is processed, then stop.
 
+    Progress is kept in the folder ``output``, where the results belong too.
+
     ``process`` handles each micro-batch (``foreachBatch``); ``sink`` instead configures a
     built-in sink on the ``DataStreamWriter``. Raises the query's error if it failed.
     """
-    spark = stream.sparkSession
     writer = stream.writeStream.option(
-        "checkpointLocation", checkpoint_path(spark, "streams", stream_id(name, source))
+        "checkpointLocation", f"{output}/_progress"
     ).trigger(availableNow=True)
     writer = writer.foreachBatch(process) if process is not None else sink(writer)
     query = writer.start()

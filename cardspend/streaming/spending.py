@@ -46,8 +46,7 @@ def incremental_base_refresh(
     out = path or f"{state_dir(spark, 'incremental_base_refresh', source)}/base"
     run_available(
         base,
-        "incremental_base_refresh",
-        source,
+        out,
         sink=lambda w: w.format("parquet").option("path", out).partitionBy("month").outputMode("append"),
     )
     return read_or_empty(spark, out, BASE).select(*BASE_COLUMNS)
@@ -119,7 +118,7 @@ def streaming_monthly_kpis(
         cells = _cells_from_partials(stored.join(touched, "month", "left_semi"))
         replace_partitions(cells, result_path, ["month"])
 
-    run_available(purchase_stream(spark, source, max_files_per_trigger), "streaming_monthly_kpis", source, process)
+    run_available(purchase_stream(spark, source, max_files_per_trigger), root, process)
     cells = read_or_empty(spark, result_path, KPI_CELLS)
     return cells.select(*CELL, "active_customers", "transactions", "total_amount")
 
@@ -144,8 +143,7 @@ def streaming_cohort_count(
     out = f"{state_dir(spark, 'streaming_cohort_count', source)}/customers"
     run_available(
         firsts,
-        "streaming_cohort_count",
-        source,
+        out,
         sink=lambda w: w.format("parquet").option("path", out).outputMode("append"),
     )
     ids = read_or_empty(spark, out, T.StructType([T.StructField("customer_id", T.LongType())]))
