@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import unicodedata
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,30 +38,16 @@ def _canonical(value: str | None) -> str | None:
 
 @F.pandas_udf(T.StringType())
 def canonical_label(values: pd.Series) -> pd.Series:
-    """Canonical form of each label; null stays null."""
-    return values.map(_canonical, na_action="ignore")
+    """Canonical form of each label; null stays null. Each batch folds its distinct values once."""
+    codes, found = pd.factorize(values)
+    folded = np.array([*map(_canonical, found), None], dtype=object)
+    return pd.Series(folded[codes])  # nulls have the code -1, the last place
 
 
 def with_canonical(df: DataFrame, column: str, out: str | None = None) -> DataFrame:
     """Add the canonical form of ``column`` as ``out`` (default: replace ``column``).
 
-    The Python work runs once per distinct stored value, not once per row: the distinct values
-    are folded, then joined back on the stored value. Spark picks the join strategy from the
-    measured size of the value list.
+    Rows stay where they are: labels have few values, so joining a value list on the label would
+    send most of a table to a few tasks.
     """
-    out = out or column
-    key = "__label_value"
-    values = (
-        df.select(F.col(column).alias(key))
-        .where(F.col(key).isNotNull())
-        .distinct()
-        .withColumn("__label_canonical", canonical_label(F.col(key)))
-    )
-    joined = df.join(values, df[column].eqNullSafe(values[key]), "left")
-    cols = [c for c in df.columns if c != out] + [F.col("__label_canonical").alias(out)]
-    if out == column:
-        cols = [
-            F.col("__label_canonical").alias(column) if c == column else F.col(c)
-            for c in df.columns
-        ]
-    return joined.select(*cols)
+    return df.withColumn(out or column, canonical_label(F.col(column)))

@@ -19,8 +19,8 @@ def ratio(num: Column | str, den: Column | str) -> Column:
 def round_cents(num: Column | str, den: Column | str, precision: int = 18) -> Column:
     """Decimal ``num / den`` rounded to cents, halves away from zero (10.005 gives 10.01).
 
-    Decimal division keeps at least 18 fractional digits here, far more than needed to decide a
-    half exactly for any realistic count, and ``round`` on decimals rounds half away from zero.
+    Decimal division keeps about 12 fractional digits or more here, enough to tell a half from its
+    neighbours for any realistic count, and ``round`` on decimals rounds half away from zero.
     """
     q = _col(num) / _col(den)
     return F.when(_col(den) != 0, F.round(q, 2)).cast(f"decimal({precision},2)")

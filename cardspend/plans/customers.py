@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardspend.functions import age_at, in_period, label_matches, month_start, ratio, whole_months_between
@@ -39,19 +39,20 @@ def active_months(purchases: DataFrame, accounts: DataFrame, period: Period = HI
 def retention(active: DataFrame) -> DataFrame:
     """Per month: active customers, those also active the previous calendar month, and the
     retained share of the previous month's active customers."""
-    prev = active.select("customer_id", F.add_months("month", 1).alias("month"))
-    retained = active.join(prev, ["customer_id", "month"], "left_semi")
-    counts = active.groupBy("month").agg(F.count(F.lit(1)).alias("active_customers"))
-    kept = retained.groupBy("month").agg(F.count(F.lit(1)).alias("retained_customers"))
-    before = counts.select(
-        F.add_months("month", 1).alias("month"), F.col("active_customers").alias("prev_active")
+    months = Window.partitionBy("customer_id").orderBy("month")
+    before = F.lag("month").over(months) == F.add_months("month", -1)
+    counts = (
+        active.select("month", (before & F.col("customer_id").isNotNull()).alias("retained"))
+        .groupBy("month")
+        .agg(F.count(F.lit(1)).alias("active_customers"), F.count_if("retained").alias("retained_customers"))
     )
-    out = counts.join(kept, "month", "left").join(before, "month", "left")
-    return out.select(
+    series = Window.orderBy("month")  # over one row a month
+    known = F.lag("month").over(series) == F.add_months("month", -1)
+    return counts.select(
         "month",
         "active_customers",
-        F.coalesce("retained_customers", F.lit(0)).cast("long").alias("retained_customers"),
-        ratio(F.coalesce("retained_customers", F.lit(0)), "prev_active").alias("retention_rate"),
+        "retained_customers",
+        F.when(known, ratio("retained_customers", F.lag("active_customers").over(series))).alias("retention_rate"),
     )
 
 
@@ -151,6 +152,22 @@ def status_disagreements(accounts: DataFrame, segments: DataFrame) -> DataFrame:
     return a.join(s, "customer_id").where(F.col("account_statuses") != F.col("segment_statuses"))
 
 
+def segment_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Customers whose canonical segments differ between two snapshots of the segment table.
+
+    ``from_segments`` and ``to_segments`` are sorted and distinct, since a customer can have
+    several. Customers without a segment in one of the snapshots are left out.
+    """
+
+    def segments(df: DataFrame, out: str) -> DataFrame:
+        folded = with_canonical(df.select("customer_id", "segment"), "segment")
+        held = folded.where(F.col("segment").isNotNull())
+        return held.groupBy("customer_id").agg(F.array_sort(F.collect_set("segment")).alias(out))
+
+    both = segments(earlier, "from_segments").join(segments(later, "to_segments"), "customer_id")
+    return both.where("from_segments != to_segments")
+
+
 def inactive_spend(purchases: DataFrame, accounts: DataFrame, period: Period = HISTORY_PERIOD) -> DataFrame:
     """Monthly positive spend through accounts rows whose status is inactive."""
     tx = purchases.where(in_period("purchase_date", period) & (F.col("amount") > 0)).select(
@@ -229,6 +246,11 @@ def status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_disagreements(t.accounts, t.segments)
 
 
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = raw_tables(spark, data_dir)
+    return segment_changes(t.segments_prior, t.segments)
+
+
 def inactive_spend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     t = raw_tables(spark, data_dir)
     return inactive_spend(t.purchases, t.accounts)

@@ -4,8 +4,8 @@ Accounts and segment rows disagree: a customer can carry several statuses, segme
 or sexes, in several spellings. Here labels are folded to their canonical form, and each attribute
 takes its most frequent value (ties go to the smallest value, or the earliest date), so the choice
 is deterministic and does not depend on row order. Status comes from the segment table, which
-keeps it per customer; when a customer has no segment row, the customer is active if any of its
-accounts is active. ``conflicts`` counts the attributes that had more than one candidate value.
+keeps it per customer; a customer without one there is active if any of its accounts is active and
+inactive if any is inactive. Other account labels say nothing. ``conflicts`` counts the attributes that had more than one candidate value.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardspend.functions import label_matches, with_canonical
+from cardspend.functions import with_canonical
 from cardspend.settings import ACTIVE, INACTIVE
 from cardspend.sources import raw_tables
 
@@ -39,7 +39,7 @@ def conformed_customers(accounts: DataFrame, segments: DataFrame) -> DataFrame:
     date and sex, the number of distinct accounts, where the customer was found, and the number
     of conflicting attributes."""
     seg = with_canonical(with_canonical(segments, "segment"), "status")
-    acc = accounts
+    acc = with_canonical(accounts, "status")
     segment = most_frequent(seg, "customer_id", "segment", "segment")
     seg_status = most_frequent(seg, "customer_id", "status", "seg_status")
     birth = most_frequent(acc, "customer_id", "birth_date", "birth_date")
@@ -49,8 +49,8 @@ def conformed_customers(accounts: DataFrame, segments: DataFrame) -> DataFrame:
     )
     acc_flags = acc.groupBy("customer_id").agg(
         F.count_distinct("account_id").alias("accounts"),
-        F.max(label_matches("status", ACTIVE)).alias("any_active_account"),
-        F.max(F.col("status").isNotNull()).alias("has_account_status"),
+        F.max(F.col("status") == ACTIVE.lower()).alias("any_active_account"),
+        F.max(F.col("status") == INACTIVE.lower()).alias("any_inactive_account"),
     )
     in_segments = segments.select("customer_id").distinct().withColumn("in_segments", F.lit(True))
     people = acc_flags.join(in_segments, "customer_id", "full")
@@ -61,7 +61,7 @@ def conformed_customers(accounts: DataFrame, segments: DataFrame) -> DataFrame:
         .join(sex, "customer_id", "left")
     )
     account_status = F.when(F.col("any_active_account"), F.lit(ACTIVE)).when(
-        F.col("has_account_status"), F.lit(INACTIVE)
+        F.col("any_inactive_account"), F.lit(INACTIVE)
     )
     status = F.coalesce(F.initcap("seg_status"), account_status)
     conflicts = sum(

@@ -5,7 +5,7 @@ The checks report; they never change the data that other analyses read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardspend.functions import age_at, canonical_label, in_period, label_matches, month_start, ratio, utc_date
@@ -181,10 +181,11 @@ def monthly_quality_incidents(
     return long.select("month", "rule", "incidents", "population", ratio("incidents", "population").alias("rate"))
 
 
-def _count(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("long").alias("offending")).select(
-        F.lit(name).alias("check_name"), "offending"
-    )
+def _counts(df: DataFrame, **checks: Column) -> DataFrame:
+    """Rows of ``df`` that meet each condition, as ``(check_name, offending)`` from one pass."""
+    counts = df.agg(*(F.count_if(condition).alias(name) for name, condition in checks.items()))
+    parts = ", ".join(f"'{name}', {name}" for name in checks)
+    return counts.selectExpr(f"stack({len(checks)}, {parts}) AS (check_name, offending)")
 
 
 def key_integrity(
@@ -199,24 +200,21 @@ def key_integrity(
     per_txn = purchases.where(F.col("txn_id").isNotNull()).groupBy("txn_id").agg(
         F.count_distinct("account_id").alias("accounts"), F.count(F.lit(1)).alias("rows")
     )
-    txn_checks = per_txn.agg(
-        F.count_if(F.col("accounts") > 1).alias("multi"),
-        F.count_if(F.col("rows") > 1).alias("repeated"),
-    )
-    seg_checks = per_segment_customer.agg(
-        F.count_if(F.col("statuses") > 1).alias("statuses"),
-        F.count_if(F.col("segments") > 1).alias("segments"),
-    )
+    names = distinct_per_key(names, "merchant_name", "merchant_id", "n")
+    holders = distinct_per_key(accounts, "account_id", "customer_id", "n")
+    every = F.lit(True)
     parts = [
-        _count(distinct_per_key(names, "merchant_name", "merchant_id", "n", True), "merchant_name_many_ids"),
-        seg_checks.select(F.lit("customer_many_statuses").alias("check_name"), F.col("statuses").cast("long").alias("offending")),
-        seg_checks.select(F.lit("customer_many_segments").alias("check_name"), F.col("segments").cast("long").alias("offending")),
-        _count(key_repeats(accounts, "customer_id").where(F.col("n_rows") > 1), "repeated_customer_ids"),
-        _count(distinct_per_key(accounts, "account_id", "customer_id", "n", True), "shared_accounts"),
-        txn_checks.select(F.lit("multi_account_txn").alias("check_name"), F.col("multi").cast("long").alias("offending")),
-        txn_checks.select(F.lit("repeated_txn_ids").alias("check_name"), F.col("repeated").cast("long").alias("offending")),
-        _count(orphans(accounts, segments, "customer_id"), "accounts_without_segment"),
-        _count(orphans(purchases, accounts, "account_id"), "orphan_transactions"),
+        _counts(names, merchant_name_many_ids=F.col("n") > 1),
+        _counts(
+            per_segment_customer,
+            customer_many_statuses=F.col("statuses") > 1,
+            customer_many_segments=F.col("segments") > 1,
+        ),
+        _counts(key_repeats(accounts, "customer_id"), repeated_customer_ids=F.col("n_rows") > 1),
+        _counts(holders, shared_accounts=F.col("n") > 1),
+        _counts(per_txn, multi_account_txn=F.col("accounts") > 1, repeated_txn_ids=F.col("rows") > 1),
+        _counts(orphans(accounts, segments, "customer_id"), accounts_without_segment=every),
+        _counts(orphans(purchases, accounts, "account_id"), orphan_transactions=every),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -405,6 +403,31 @@ def arrival_band(delay: F.Column) -> F.Column:
     )
 
 
+def unusual_amounts(purchases: DataFrame, limit: float = 3.0) -> DataFrame:
+    """Purchases far above what is usual at their merchant, a sign of a slipped decimal point or a
+    wrong currency.
+
+    ``score`` is the distance of the amount's logarithm from the merchant's mean in standard
+    deviations, and ``usual_amount`` the merchant's geometric mean. Rows with a positive amount and
+    a merchant count; merchants whose amounts are all equal have no unusual ones.
+    """
+    rows = purchases.where((F.col("amount") > 0) & F.col("merchant_id").isNotNull())
+    size = F.log(F.col("amount").cast("double"))
+    usual = (
+        rows.groupBy("merchant_id")
+        .agg(
+            F.avg(size).alias("__mean"),
+            F.stddev_samp(size).alias("__spread"),
+            F.min("amount").alias("__least"),
+            F.max("amount").alias("__most"),
+        )
+        .where("__least < __most")
+    )
+    score = (size - F.col("__mean")) / F.col("__spread")
+    scored = rows.join(usual, "merchant_id").where(score > limit)
+    return scored.select(*purchases.columns, F.exp("__mean").alias("usual_amount"), score.alias("score"))
+
+
 def arrival_delays(purchases: DataFrame, period: Period = HISTORY_PERIOD) -> DataFrame:
     """Rows and amount per purchase month and landing-delay band. The delay is the UTC calendar
     date of ``loaded_at`` minus the purchase date."""
@@ -423,6 +446,10 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_spellings(t.accounts, t.segments, t.merchants)
 
 
+def unusual_purchase_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unusual_amounts(raw_tables(spark, data_dir).purchases)
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_delays(raw_tables(spark, data_dir).purchases)
 

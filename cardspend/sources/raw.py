@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardspend.sources.schemas import RAW_TABLES
+from cardspend.sources.schemas import RAW_TABLES, SNAPSHOTS
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -19,12 +19,12 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one raw table with its declared schema."""
-    return spark.read.schema(RAW_TABLES[table]).parquet(table_path(data_dir, table))
+    return spark.read.schema({**RAW_TABLES, **SNAPSHOTS}[table]).parquet(table_path(data_dir, table))
 
 
 @dataclass(frozen=True)
 class RawTables:
-    """The four raw tables, read lazily from one folder."""
+    """The raw tables and the earlier segment snapshot, read lazily from one folder."""
 
     spark: SparkSession
     data_dir: str
@@ -45,6 +45,10 @@ class RawTables:
     def segments(self) -> DataFrame:
         return read_raw(self.spark, self.data_dir, "segments")
 
+    @property
+    def segments_prior(self) -> DataFrame:
+        return read_raw(self.spark, self.data_dir, "segments_prior")
+
 
 def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
     return RawTables(spark, data_dir)

@@ -48,6 +48,9 @@ RAW_TABLES: dict[str, T.StructType] = {
     "segments": SEGMENTS,
 }
 
+# Earlier copies of a raw table.
+SNAPSHOTS: dict[str, T.StructType] = {"segments_prior": SEGMENTS}
+
 BASE = T.StructType(
     [
         T.StructField("month", T.DateType()),

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("purchases", "accounts", "merchants", "segments")
+TABLES = ("purchases", "accounts", "merchants", "segments", "segments_prior")
 
 
 @pytest.fixture(scope="session")
