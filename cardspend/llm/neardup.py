@@ -169,7 +169,9 @@ def verified_components(docs: DataFrame, loose: DataFrame, percent: int = SIMILA
     others = rest.join(chunks, "loose").select(
         "doc_id", "loose", _every(F.col("blocks")).alias("block"), _draw(F.col("chunks"), "chunk").alias("chunk")
     )
-    return connected_components(links.union(_links(docs, everyone.union(others), percent)), "a", "b")
+    # Stored, so that Spark knows its size and shuffles all texts only for a long list.
+    second = materialize(everyone.union(others))
+    return connected_components(links.union(_links(docs, second, percent)), "a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
