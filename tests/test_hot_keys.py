@@ -182,6 +182,7 @@ def hot(odd, scratch) -> str:
             columns=["account_id", "customer_id", "birth_date", "sex", "status"],
         ),
         "segments": pd.DataFrame([(HOT_CUSTOMER, "Masivo", "Activo")], columns=["customer_id", "segment", "status"]),
+        "segments_prior": pd.DataFrame([(HOT_CUSTOMER, "Joven", "Activo")], columns=["customer_id", "segment", "status"]),
         "merchants": pd.DataFrame(columns=["merchant_id", "merchant_name", "merchant_type"]),
     }
     for t, table in tables.items():
