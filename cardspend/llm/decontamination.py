@@ -1,10 +1,9 @@
-"""Benchmark passages in documents, found by SimHash windows and verified exactly.
+"""Benchmark passages in documents, found by their rarest shingles and verified exactly.
 
-Each benchmark item is fingerprinted over a window of nearly its own length, at a few offsets.
-Documents are fingerprinted in windows of the same lengths at a stride of as many words, so one of
-the offsets always lines up. A 64-bit fingerprint splits into one more block than the bits that may
-differ; fingerprints within that radius thus agree on a whole block, and looking up every block
-finds them all. Candidates are confirmed by the weighted similarity of their 5-word shingles.
+A stretch of text as similar to a benchmark item as asked for can miss only a small part of the
+item's weight in 5-word shingles. The rarest shingles that together weigh more than this part are
+looked up at every place of every document, so no such stretch escapes. Where one occurs, all
+stretches of the item's length around it are compared by the weighted similarity of their shingles.
 """
 
 from __future__ import annotations
@@ -18,66 +17,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardspend.llm.tables import benchmark, documents, texts
-from cardspend.llm.words import FACTOR, mix, shingle_hashes, word_hashes
+from cardspend.llm.words import SHINGLE_WORDS, shingle_hashes, word_hashes
 
-RADIUS = 6
-STRIDE = 4
 SIMILARITY = 0.8
-MAX_WINDOW = 240  # words; counts of set bits must fit a byte
+ROUNDING = 1e-9  # relative error allowed for in sums of weights
 CHUNK_WORDS = 1 << 16
 ITEMS_AT_ONCE = 20_000
-BLOCKS = [(int(a), int(b)) for a, b in zip(*(np.linspace(0, 64, RADIUS + 2)[i:][: RADIUS + 1] for i in (0, 1)))]
 
 
-class Index(NamedTuple):
-    """Fingerprints of one window length, with their items, offsets and block lookups."""
+class Lookup(NamedTuple):
+    """Rare shingles of ``size`` words in order, with an item that each belongs to."""
 
-    window: int
-    stride: int
-    prints: np.ndarray
+    size: int
+    shingles: np.ndarray
     item: np.ndarray
-    offset: np.ndarray
-    blocks: list[tuple[np.ndarray, np.ndarray]]
 
 
 class Items(NamedTuple):
-    """Benchmark items with their words, shingles, shingle weights and window indexes."""
+    """Benchmark items with their words, distinct shingles, shingle weights and lookups."""
 
     ids: np.ndarray
     words: list[np.ndarray]
+    shingles: list[np.ndarray]
     weight: dict[int, float]
     unseen: float
-    indexes: list[Index]
-
-
-def bit_counts(words: np.ndarray) -> np.ndarray:
-    """Running counts, modulo 256, of each hash bit over the word pairs from the start on."""
-    pairs = mix(words * FACTOR + np.roll(words, -1))
-    bits = np.unpackbits(pairs.view(np.uint8)).reshape(-1, 64)
-    counts = np.zeros((len(words) + 1, 64), np.uint8)
-    np.cumsum(bits, axis=0, dtype=np.uint8, out=counts[1:])
-    return counts
-
-
-def fingerprints(counts: np.ndarray, window: int, stride: int) -> np.ndarray:
-    """SimHash of the word pairs in every ``stride``-th window of ``window`` words."""
-    pairs = max(window - 1, 1)
-    last = len(counts) - window
-    inside = counts[pairs : pairs + last : stride] - counts[:last:stride]
-    return np.packbits(inside > pairs // 2, axis=1).view(np.uint64).ravel()
-
-
-def _block(prints: np.ndarray, low: int, high: int) -> np.ndarray:
-    return ((prints >> np.uint64(low)) & np.uint64((1 << (high - low)) - 1)).astype(np.int64)
-
-
-def _window(length: int) -> tuple[int, int]:
-    """Window length and stride for items of ``length`` words; lengths share windows in steps."""
-    room = min(length, MAX_WINDOW) - STRIDE + 1
-    if room < 8:
-        return length, 1
-    step = max(1, 1 << (room.bit_length() - 4))
-    return room // step * step, STRIDE
+    lookups: list[Lookup]
 
 
 def index_items(items: pd.DataFrame) -> Items:
@@ -88,36 +52,30 @@ def index_items(items: pd.DataFrame) -> Items:
     shingles = [np.unique(shingle_hashes(w)) for w in words]
     names, count = np.unique(np.concatenate([*shingles, np.empty(0, np.uint64)]), return_counts=True)
     weight = dict(zip(names.tolist(), np.log1p(len(ids) / count).tolist()))
-    groups: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
-    for i, w in enumerate(words):
-        window, stride = _window(len(w))
-        prints = fingerprints(bit_counts(w), window, 1)
-        groups.setdefault((window, stride), []).extend((int(p), i, o) for o, p in enumerate(prints))
-    indexes = []
-    for (window, stride), rows in sorted(groups.items()):
-        prints = np.array([r[0] for r in rows], np.uint64)
-        blocks = []
-        for low, high in BLOCKS:
-            key = _block(prints, low, high)
-            blocks.append((np.argsort(key, kind="stable"), np.searchsorted(np.sort(key), np.arange((1 << (high - low)) + 1))))
-        indexes.append(Index(window, stride, prints, *np.array([r[1:] for r in rows]).T, blocks))
-    return Items(ids, words, weight, float(np.log1p(len(ids))), indexes)
-
-
-def close_prints(index: Index, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs (place in ``prints``, place in the index) that differ in at most ``RADIUS`` bits."""
-    found = []
-    for (low, high), (order, starts) in zip(BLOCKS, index.blocks):
-        key = _block(prints, low, high)
-        count = starts[key + 1] - starts[key]
-        hit = np.flatnonzero(count)
-        count = count[hit]
-        own = np.repeat(hit, count)
-        nth = np.arange(len(own)) - np.repeat(np.cumsum(count) - count, count)
-        other = order[np.repeat(starts[key[hit]], count) + nth]
-        near = np.bitwise_count(prints[own] ^ index.prints[other]) <= RADIUS
-        found.append(np.stack([own[near], other[near]]))
-    return tuple(np.unique(np.hstack(found), axis=1))
+    rare: dict[int, list[tuple[np.ndarray, int]]] = {}
+    for i, own in enumerate(shingles):
+        weights = np.array([weight[s] for s in own.tolist()])
+        order = np.argsort(-weights, kind="stable")
+        total = np.cumsum(weights[order])
+        enough = np.searchsorted(total, (1 - SIMILARITY + ROUNDING) * total[-1], side="right") + 1
+        rare.setdefault(min(len(words[i]), SHINGLE_WORDS), []).append((own[order[:enough]], i))
+    lookups = []
+    for size, rows in sorted(rare.items()):
+        keys, item = np.concatenate([k for k, _ in rows]), np.repeat([i for _, i in rows], [len(k) for k, _ in rows])
+        order = np.argsort(keys, kind="stable")
+        lookups.append(Lookup(size, keys[order], item[order]))
+    return Items(ids, words, shingles, weight, float(np.log1p(len(ids))), lookups)
+
+
+def rare_places(lookup: Lookup, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs (place in ``run``, item) where a rare shingle of the item begins."""
+    own = shingle_hashes(run, lookup.size)
+    first = np.searchsorted(lookup.shingles, own)
+    hit = np.flatnonzero(lookup.shingles[np.minimum(first, len(lookup.shingles) - 1)] == own)
+    first = first[hit]
+    count = np.searchsorted(lookup.shingles, own[hit], side="right") - first
+    nth = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
+    return np.repeat(hit, count), lookup.item[np.repeat(first, count) + nth]
 
 
 def weighted_similarity(items: Items, a: np.ndarray, b: np.ndarray) -> float:
@@ -127,29 +85,56 @@ def weighted_similarity(items: Items, a: np.ndarray, b: np.ndarray) -> float:
     return total[0] / total[1]
 
 
+def best_stretch(items: Items, item: int, text: np.ndarray, places: np.ndarray) -> tuple[float, int, int, int] | None:
+    """Similarity, words in place, negative start and length of the stretch of ``text`` most like an item.
+
+    ``places`` are those of the item's rare shingles in ``text``, in order. Stretches have the
+    item's length, or less at the ends of the text. None is returned if no stretch is similar.
+    """
+    words, names = items.words[item], items.shingles[item]
+    weights = np.array([items.weight[s] for s in names.tolist()])
+    length, size, best = len(words), min(len(words), SHINGLE_WORDS), None
+    for near in np.split(places, np.flatnonzero(np.diff(places) > length) + 1):
+        starts = np.arange(near[0] - length + size, near[-1] + 1)
+        low, high = max(int(starts[0]), 0), min(int(starts[-1]) + length, len(text))
+        own = shingle_hashes(text[low:high], size)
+        at = np.minimum(np.searchsorted(names, own), len(names) - 1)
+        total = np.append(0, np.cumsum(np.where(names[at] == own, weights[at], 0)))
+        firsts, ends = np.maximum(starts, 0), np.minimum(starts + length, len(text))
+        # Repeated shingles count each time, so this is the most that a stretch can share.
+        most = (total[np.maximum(ends - size + 1, firsts) - low] - total[firsts - low]) / weights.sum() + ROUNDING
+        for k in np.argsort(-most, kind="stable"):
+            if most[k] < (best[0] if best else SIMILARITY):
+                break
+            start, first, end = int(starts[k]), int(firsts[k]), int(ends[k])
+            similarity = weighted_similarity(items, text[first:end], words)
+            if similarity >= SIMILARITY:
+                in_place = int((text[first:end] == words[first - start : end - start]).sum())
+                row = (similarity, in_place, -first, end - first)
+                best = max(best or row, row)
+    return best
+
+
 def passages(items: Items, doc_ids: list[int], words: list[np.ndarray]) -> list[tuple[int, int, int, int, float]]:
     """``(doc_id, item_id, start, words, similarity)`` of the items found in some documents."""
-    lengths = np.array([len(w) for w in words])
-    ends = np.cumsum(lengths)
+    ends = np.cumsum([len(w) for w in words])
     run = np.concatenate(words)
-    counts = bit_counts(run)
-    best: dict[tuple[int, int], tuple[float, int, int]] = {}
-    for index in items.indexes:
-        if len(run) < index.window:
-            continue
-        own, other = close_prints(index, fingerprints(counts, index.window, index.stride))
-        places = np.unique(np.stack([own * index.stride - index.offset[other], index.item[other]]), axis=1)
-        for start, item in places.T.tolist():
-            size = len(items.words[item])
-            doc = int(np.searchsorted(ends, start + size // 2, side="right"))
-            if doc == len(words):
-                continue
-            first, end = max(start, int(ends[doc] - lengths[doc])), min(start + size, int(ends[doc]))
-            similarity = weighted_similarity(items, run[first:end], items.words[item])
-            if similarity >= SIMILARITY:
-                row = (similarity, -(first - int(ends[doc] - lengths[doc])), end - first)
-                best[doc, item] = max(best.get((doc, item), row), row)
-    return [(doc_ids[d], int(items.ids[i]), -start, size, s) for (d, i), (s, start, size) in best.items()]
+    found = []
+    for lookup in items.lookups:
+        place, item = rare_places(lookup, run)
+        doc = np.searchsorted(ends, place, side="right")
+        inside = place + lookup.size <= ends[doc]
+        place, item, doc = place[inside], item[inside], doc[inside]
+        order = np.lexsort((place, item, doc))
+        place, item, doc = place[order], item[order], doc[order]
+        cuts = np.flatnonzero((np.diff(item) != 0) | (np.diff(doc) != 0)) + 1
+        for rows in np.split(np.arange(len(place)), cuts) if len(place) else []:
+            i, d = int(item[rows[0]]), int(doc[rows[0]])
+            best = best_stretch(items, i, words[d], place[rows] - (ends[d] - len(words[d])))
+            if best:
+                similarity, _, start, size = best
+                found.append((doc_ids[d], int(items.ids[i]), -start, size, similarity))
+    return found
 
 
 def benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:

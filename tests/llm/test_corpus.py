@@ -7,9 +7,11 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cardspend.llm import decontamination, linededup, neardup, packing, passages, quality, repeats, sharding, topk, toxicity
+from cardspend.llm.words import word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, shard string"
 random.seed(5)
@@ -141,6 +143,32 @@ def test_benchmark_passages_are_found(spark, docs, none):
     assert decontamination.benchmark_passages(none, items).count() == 0
 
 
+def test_altered_benchmark_passages_match_brute_force():
+    # Made up for the test: each text holds one item with some words replaced, left out or added.
+    draw = random.Random(11)
+    items, texts = [], []
+    for i in range(60):
+        words = prose(draw.choice([3, 15, 30, 50, 60, 100])).split()
+        items.append(" ".join(words))
+        for _ in range(draw.choice([1, 1, 2])):
+            at = draw.randrange(len(words))
+            words[at : at + draw.choice([0, 1, 1, 1])] = draw.choice([["altered"], ["altered"], []])
+        texts.append(" ".join([prose(draw.choice([0, 20])), *words, prose(draw.choice([0, 20]))]))
+    index = decontamination.index_items(pd.DataFrame({"item_id": range(60), "text": items}))
+    words = [word_hashes(t) for t in texts]
+    expected = {}
+    for i, item in enumerate(index.words):
+        stretches = [words[i][max(s, 0) : s + len(item)] for s in range(1 - len(item), len(words[i]))]
+        best = max(decontamination.weighted_similarity(index, x, item) for x in stretches)
+        if best >= decontamination.SIMILARITY:
+            expected[i, i] = pytest.approx(best)
+    # The parts of an item cut in two by the end of a document are no match.
+    words += np.array_split(max(index.words, key=len), [50])
+    found = decontamination.passages(index, list(range(62)), words)
+    assert len(expected) > 20
+    assert {(d, i): s for d, i, _, _, s in found} == expected
+
+
 def test_packed_pieces_restore_every_document(docs, none):
     rows = packing.pack_documents(docs, keep_ids=True).collect()
     tokenizer = packing.WordTokens(packing.default_tokenizer()).tokenizer
