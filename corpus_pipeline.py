@@ -13,6 +13,8 @@ from cardspend.llm import decontamination, linededup, neardup, packing, tables,
 from cardspend.settings import materialize
 
 TOXIC_SCORE = 0.5
+# Near copies share this part of their shingles, in hundredths. The sketches miss fewer than 1 in 100,000 such pairs.
+NEAR_PERCENT = 80
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document of smallest id from each group of near duplicates."""
-    others = neardup.near_duplicate_groups(docs).where("doc_id != component_id")
+    others = neardup.near_duplicate_groups(docs, percent=NEAR_PERCENT).where("doc_id != component_id")
     return docs.join(others.select("doc_id"), "doc_id", "left_anti")
 
 

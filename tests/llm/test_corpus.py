@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+import corpus_pipeline
 from cardspend.llm import decontamination, linededup, neardup, packing, passages, quality, repeats, sharding, topk, toxicity
 from cardspend.llm.words import word_hashes
 
@@ -106,6 +107,13 @@ def test_near_duplicate_groups_match_brute_force(docs, none):
     assert neardup.near_duplicate_groups(none).count() == 0
 
 
+def test_near_copies_of_four_fifths_leave_the_corpus(spark):
+    # 131 of 161 shingles are shared, a similarity of 0.81.
+    altered = " ".join("altered" if i in (30, 75, 120) else w for i, w in enumerate(BASE.split()))
+    rows = spark.createDataFrame([(1, BASE, None, None), (2, altered, None, None), (3, prose(150), None, None)], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, rows, "").collect()} == {1, 3}
+
+
 def test_shards_hold_every_row_once_in_equal_numbers(docs, none):
     rows = sharding.shuffle_into_shards(docs.union(docs), shards=4, bucket_bytes=1000).collect()
     assert sorted((r.doc_id or 0, r.text or "") for r in rows) == sorted((i or 0, t or "") for i, t, *_ in ROWS * 2)
