@@ -4,9 +4,11 @@ Shared lines lead to overlapping documents. The lines of both are aligned by pat
 each aligned block is deleted from the later document (the one of larger id), so the first holder
 of a passage keeps it.
 
-A rare line pairs a document with every earlier one that holds it. A common line pairs it with the
-first holder only, so a line in a million documents makes a million pairs. Every line that an
-earlier document holds is thus aligned with at least one of them.
+Documents are paired through the shortest runs of lines that are long enough to be deleted. Each run
+first pairs its document with the first holder of the run. A run that this leaves in place, because
+the two have their lines in another order, is tried with the next earlier holders, each time with
+more of them, until one aligns or none is left. Few runs need this, so a line in a million documents
+makes about a million pairs.
 """
 
 from __future__ import annotations
@@ -15,14 +17,17 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from cardspend.llm.tables import documents, texts
+from cardspend.operators.ranking import top_k_per_group
 from cardspend.settings import materialize
 
-RARE_HOLDERS = 4
+MORE_HOLDERS = 4  # times as many holders tried in each further round
 MIN_BLOCK_WORDS = 5
 
 
@@ -44,11 +49,35 @@ def _rising(places: Sequence[int]) -> list[int]:
     return out[::-1]
 
 
+def longest_matches(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
+    """Places of a longest common subsequence, by rows of bits."""
+    places: dict[int, int] = {}
+    for j, x in enumerate(b):
+        places[x] = places.get(x, 0) | 1 << j
+    full = (1 << len(b)) - 1
+    rows = [full]
+    for x in a:
+        same = rows[-1] & places.get(x, 0)
+        rows.append(((rows[-1] + same) | (rows[-1] - same)) & full)
+    # A bit is 0 where one more element of b adds a match to those of the row's part of a.
+    matches, i, j = [], len(a), len(b)
+    while i and j:
+        if rows[i] >> (j - 1) & 1:
+            j -= 1
+        elif rows[i - 1] >> (j - 1) & 1:
+            i, j = i - 1, j - 1
+            matches.append((i, j))
+        else:
+            i -= 1
+    return matches[::-1]
+
+
 def patience_matches(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     """Pairs of equal elements of ``a`` and ``b``, rising in both.
 
     Equal ends are matched first. Between them, elements that occur once on each side anchor the
-    alignment, and the stretches between anchors are aligned in the same way.
+    alignment, and the stretches between anchors are aligned in the same way. A stretch without
+    anchors is aligned by a longest common subsequence.
     """
     matches, open_ranges = [], [(0, len(a), 0, len(b))]
     while open_ranges:
@@ -71,6 +100,8 @@ def patience_matches(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]
             i, j = x + 1, y + 1
         if anchors:
             open_ranges.append((i, i_end, j, j_end))
+        elif in_a.keys() & in_b.keys():
+            matches += [(i + x, j + y) for x, y in longest_matches(a[i:i_end], b[j:j_end])]
     return sorted(matches)
 
 
@@ -87,6 +118,20 @@ def common_blocks(a: Sequence[int], b: Sequence[int], words: Sequence[int], leas
     return out
 
 
+def line_runs(lines: np.ndarray, words: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+    """Hash, first place and end of the shortest runs of at least ``least`` words from or to each line.
+
+    Every block of so many words consists of such runs. None begins or ends with an empty line.
+    """
+    total = np.append(0, np.cumsum(words))
+    own = np.flatnonzero(words)
+    ends = np.searchsorted(total, total[own] + least)
+    starts = np.searchsorted(total, total[own + 1] - least, side="right") - 1
+    runs = {*zip(own.tolist(), ends.tolist()), *zip(starts.tolist(), (own + 1).tolist())}
+    data = np.ascontiguousarray(lines, np.int64)
+    return [(xxh3_64_intdigest(data[i:j]) - (1 << 63), i, j) for i, j in runs if 0 <= i and j <= len(lines)]
+
+
 def repeated_lines(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
     """``doc_id`` and ``lines``, the places (from 0) of lines repeated from earlier documents.
 
@@ -100,20 +145,16 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFra
             F.transform(line, lambda x: F.size(F.split(F.trim(x), " ")) * (F.trim(x) != "").cast("int")).alias("words"),
         )
     )
-    held = lines.select(
-        "doc_id", F.explode(F.array_distinct(F.filter("hashes", lambda h: h != F.xxhash64(F.lit(""))))).alias("line")
-    )
-    shared = held.groupBy("line").agg(F.min("doc_id").alias("first"), F.count("*").alias("holders")).where("holders > 1")
-    holders = held.join(shared, "line")
-    rare = holders.where(F.col("holders") <= RARE_HOLDERS)
-    earlier = rare.select("line", F.col("doc_id").alias("other"))
-    pairs = (
-        holders.where(F.col("holders") > RARE_HOLDERS)
-        .select("doc_id", F.col("first").alias("other"))
-        .union(rare.join(earlier, "line").select("doc_id", "other"))
-        .where("other < doc_id")
-        .distinct()
-    )
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            columns = zip(batch.doc_id, batch.hashes, batch.words)
+            rows = [(i, *run) for i, own, words in columns for run in line_runs(own, words, max(min_words, 1))]
+            yield pd.DataFrame(rows, columns=["doc_id", "run", "start", "end"])
+
+    runs = lines.mapInPandas(cut, "doc_id long, run long, start int, end int")
+    shared = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    held = materialize(runs.join(shared.where("first < last").drop("last"), "run"))
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -122,9 +163,33 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFra
             yield pd.DataFrame({"doc_id": batch.doc_id, "lines": found})
 
     others = lines.select(F.col("doc_id").alias("other"), F.col("hashes").alias("other_hashes"))
-    aligned = pairs.join(lines, "doc_id").join(others, "other").select("doc_id", "hashes", "other_hashes", "words")
-    found = aligned.mapInPandas(align, "doc_id long, lines array<int>").where(F.size("lines") > 0)
-    return found.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("lines")))).alias("lines"))
+
+    def aligned(pairs: DataFrame) -> DataFrame:
+        both = pairs.select("doc_id", "other").distinct().join(lines, "doc_id").join(others, "other")
+        found = both.select("doc_id", "hashes", "other_hashes", "words").mapInPandas(align, "doc_id long, lines array<int>")
+        return materialize(found.where(F.size("lines") > 0))
+
+    def by_document(found: DataFrame) -> DataFrame:
+        places = F.array_sort(F.array_distinct(F.flatten(F.collect_list("lines"))))
+        return found.groupBy("doc_id").agg(places.alias("lines"))
+
+    def left_in_place(runs: DataFrame, found: DataFrame) -> DataFrame:
+        left = F.exists(F.sequence("start", F.col("end") - 1), lambda i: ~F.array_contains("lines", i))
+        runs = runs.select("doc_id", "run", "start", "end").join(by_document(found), "doc_id", "left")
+        return materialize(runs.where(F.col("lines").isNull() | left).drop("lines"))
+
+    later = held.where("first < doc_id")
+    found = aligned(later.withColumnRenamed("first", "other"))
+    left, tried = left_in_place(later, found), 1
+    while not left.isEmpty():
+        last = left.groupBy("run").agg(F.max("doc_id").alias("last"))
+        holders = held.join(last, "run").where("doc_id < last").select("run", F.col("doc_id").alias("other")).distinct()
+        most = MORE_HOLDERS * tried
+        holders = top_k_per_group(holders, ["run"], [F.col("other")], most).where(F.col("rank") > tried)
+        pairs = materialize(left.join(holders, "run").where("other < doc_id"))
+        found = found.union(aligned(pairs))
+        left, tried = left_in_place(pairs.where(F.col("rank") == most), found), most
+    return by_document(found)
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:

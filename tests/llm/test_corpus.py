@@ -144,6 +144,30 @@ def test_repeated_lines_leave_the_later_document(spark, none):
     assert linededup.without_repeated_lines(none).count() == 0
 
 
+def test_lines_in_another_order_are_aligned_with_a_later_holder(spark):
+    a, b, c = (f"{x} line of the six words" for x in ("first", "second", "third"))
+    own = [prose(8) for _ in range(20)]
+    texts = [[a, b, c], *([own[i], c, b, a] for i in range(7)), [own[8], b, a, own[9], c, own[10]], [own[11], a, own[12], b, c, own[13]]]
+    rows = [(i, "\n".join(t), None, None) for i, t in enumerate(texts, 1)]
+    found = {r.doc_id: r.text for r in linededup.without_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[9] == "\n".join([own[8], own[9], own[10]])
+    assert found[10] == "\n".join([own[11], own[12], own[13]])
+
+
+def test_lines_that_occur_twice_are_aligned():
+    draw = random.Random(2)
+    assert linededup.patience_matches([9, 1, 2, 1, 2, 8], [7, 1, 2, 1, 2, 6]) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+    for _ in range(200):
+        a, b = (draw.choices(range(4), k=draw.randint(1, 12)) for _ in range(2))
+        best = np.zeros((len(a) + 1, len(b) + 1), int)
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1, j + 1] = best[i, j] + 1 if x == y else max(best[i, j + 1], best[i + 1, j])
+        found = linededup.longest_matches(a, b)
+        assert len(found) == best[-1, -1] and all(a[i] == b[j] for i, j in found)
+        assert all(i < k and j < m for (i, j), (k, m) in zip(found, found[1:]))
+
+
 def test_benchmark_passages_are_found(spark, docs, none):
     items = spark.createDataFrame([(7, PASSAGE), (8, prose(60)), (9, None), (None, BASE)], "item_id long, text string")
     found = decontamination.benchmark_passages(docs, items).collect()
