@@ -12,7 +12,7 @@ import pytest
 
 import corpus_pipeline
 from cardspend.llm import decontamination, linededup, neardup, packing, passages, quality, repeats, sharding, topk, toxicity
-from cardspend.llm.words import word_hashes
+from cardspend.llm.words import shingle_hashes, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, shard string"
 random.seed(5)
@@ -90,6 +90,13 @@ def test_repeated_passages_are_found_in_later_documents(docs, none):
     assert passages.repeated_passages(none).count() == 0
 
 
+def test_passage_is_found_whole_where_its_beginning_also_stands_alone():
+    words = PASSAGE.split()[:50]
+    earlier, later = [*words[:25], *prose(40).split(), *words], [*prose(10).split(), *words]
+    a, b = (shingle_hashes(word_hashes(" ".join(t))) for t in (later, earlier))
+    assert passages.similar_passages(a, b, 46, 0.8) == [(10, 56, 65, 111, 1.0)]
+
+
 def test_near_duplicate_groups_match_brute_force(docs, none):
     def shingles(text):
         words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
