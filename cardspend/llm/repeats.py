@@ -98,7 +98,8 @@ def text_runs(texts: list[bytes], length: int, common: np.ndarray) -> tuple[np.n
     start = start[run] + skipped
     runs["windows"] = np.minimum(step[run], count[run] - skipped)
     runs["seed"] = np.where(one_by_one[run], windows[start], seeds[start])
-    runs["content"] = mix(windows[start] * FACTOR + windows[start + runs["windows"] - 1])
+    ends = mix(windows[start] * FACTOR + windows[start + runs["windows"] - 1])
+    runs["content"] = mix(ends + runs["windows"])  # periodic texts of different length have equal ends
     runs["place"] = start - firsts[owner[run]]
     return runs, owner[run], start
 

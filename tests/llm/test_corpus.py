@@ -74,6 +74,12 @@ def test_repeated_strings_match_brute_force(docs, none):
     assert repeats.without_repeats(none).count() == 0
 
 
+def test_periodic_texts_of_different_length_are_told_apart(spark):
+    rows = [(1, "ab" * 25, None, None), (2, "ab" * 26, None, None), (3, "ba" * 25, None, None)]
+    found = repeats.without_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: bytes(r.kept) for r in found} == {1: b"ab" * 25, 2: b"", 3: b""}
+
+
 def test_common_strings_dealt_one_by_one_give_the_same_repeats():
     data = [BASE.encode(), NEAR.encode(), PASSAGE.encode()]
     plain = repeats.text_runs(data, 50, np.zeros(0, np.uint64))[0]
