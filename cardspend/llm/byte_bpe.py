@@ -23,17 +23,32 @@ from cardspend.llm.tables import documents, texts
 
 # The split pattern that the ranks were made for.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_WORDS = 200_000
+KEPT_WORDS = 400_000
+LONG_WORD = 200
+NO_RANK = 1 << 32
 
 
 def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one word.
-
-    A heap holds the possible merges as ``(rank, start, end)``, so the lowest rank comes first and
-    the leftmost of equal ones. Long words take time in proportion to n log n.
-    """
+    """Token ids of one word: the neighbours of lowest rank merge first, the leftmost of equal ones."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) > LONG_WORD:
+        return merge_long(word, ranks)
+    pieces = [word[i : i + 1] for i in range(len(word))]
+    merged = [ranks.get(a + b, NO_RANK) for a, b in zip(pieces, pieces[1:])]
+    while merged and (lowest := min(merged)) < NO_RANK:
+        i = merged.index(lowest)
+        pieces[i] += pieces.pop(i + 1)
+        del merged[i]
+        if i:
+            merged[i - 1] = ranks.get(pieces[i - 1] + pieces[i], NO_RANK)
+        if i < len(merged):
+            merged[i] = ranks.get(pieces[i] + pieces[i + 1], NO_RANK)
+    return [ranks[piece] for piece in pieces]
+
+
+def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same merges from a heap of ``(rank, start, end)``, in time that grows with n log n."""
     n = len(word)
     ends = list(range(1, n + 1))  # where the piece from each start ends; n for starts merged away
     before = list(range(-1, n - 1))

@@ -39,7 +39,9 @@ def test_random_words_merge_like_the_library():
     draw, encoder = random.Random(4), library()
     for _ in range(3000):
         word = "".join(draw.choices("abcdeiounstrléñ", k=draw.randint(1, 60)))
-        assert byte_bpe.merge_bytes(word.encode(), byte_bpe.read_ranks(byte_bpe.default_ranks())) == encoder.encode_ordinary(word)
+        expected = encoder.encode_ordinary(word)
+        assert byte_bpe.merge_bytes(word.encode(), encoder._mergeable_ranks) == expected
+        assert byte_bpe.merge_long(word.encode(), encoder._mergeable_ranks) == expected
 
 
 def test_known_words_stay_bounded(monkeypatch):
