@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from cardspend.functions import age_at
 from cardspend.operators.keys import consecutive_keys
-from cardspend.settings import AGE_AS_OF
+from cardspend.settings import AGE_AS_OF, materialize
 from cardspend.sources import ensure_database, raw_tables, write_split, write_table
 
 CONSTRAINTS = [
@@ -28,14 +28,17 @@ CONSTRAINTS = [
 
 
 def _pk_broken(df: DataFrame, key: str) -> DataFrame:
-    """``df`` plus ``__pk_broken``: the key is null or on more than one row. Repeats are found by a
-    grouped count joined back, which Spark can pre-aggregate map-side even for a hot key."""
-    repeated = (
+    """``df`` plus ``__pk_broken``: the key is null or on more than one row.
+
+    Repeated keys are counted on the key column alone and stored. While they are few, Spark sees
+    their size and sends them to the rows, which then stay where they are.
+    """
+    repeated = materialize(
         df.where(F.col(key).isNotNull())
-        .groupBy(key)
+        .groupBy(F.col(key).alias("__rep"))
         .agg(F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") > 1)
-        .select(F.col(key).alias("__rep"))
+        .select("__rep")
     )
     out = df.join(repeated, F.col(key) == F.col("__rep"), "left")
     broken = F.col(key).isNull() | F.col("__rep").isNotNull()
@@ -44,13 +47,25 @@ def _pk_broken(df: DataFrame, key: str) -> DataFrame:
 
 def _fk_broken(df: DataFrame, key: str, parent: DataFrame, name: str) -> DataFrame:
     """``df`` plus ``name``, a non-null ``key`` that matches no ``parent`` row, and
-    ``name_rejected``, one whose parent rows all break a constraint and are not loaded."""
-    known = parent.groupBy(F.col(key).alias(f"__{name}")).agg(
-        F.bool_and(F.size("violations") > 0).alias(f"{name}_rejected")
+    ``name_rejected``, one whose parent rows all break a constraint and are not loaded.
+
+    As with repeated keys, only the distinct keys meet the parent table, and the failing ones are
+    stored before they meet the rows.
+    """
+    known = parent.groupBy(F.col(key).alias("__known")).agg(F.bool_and(F.size("violations") > 0).alias("__rejected"))
+    used = df.where(F.col(key).isNotNull()).select(F.col(key).alias("__key")).distinct()
+    missing = F.col("__known").isNull()
+    failing = materialize(
+        used.join(known, F.col("__key") == F.col("__known"), "left")
+        .where(missing | F.col("__rejected"))
+        .select("__key", missing.alias("__missing"))
+    )
+    out = df.join(failing, F.col(key) == F.col("__key"), "left")
+    return out.select(
+        *df.columns,
+        F.coalesce("__missing", F.lit(False)).alias(name),
+        F.coalesce(~F.col("__missing"), F.lit(False)).alias(f"{name}_rejected"),
     )
-    out = df.join(known, F.col(key) == F.col(f"__{name}"), "left")
-    missing = F.col(key).isNotNull() & F.col(f"__{name}").isNull()
-    return out.select(*df.columns, missing.alias(name), f"{name}_rejected")
 
 
 def _violations(*flags: tuple[str, str]) -> F.Column:

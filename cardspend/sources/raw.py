@@ -24,7 +24,7 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RawTables:
-    """The raw tables and the earlier segment snapshot, read lazily from one folder."""
+    """The raw tables and the earlier segment snapshots, read lazily from one folder."""
 
     spark: SparkSession
     data_dir: str
@@ -49,6 +49,10 @@ class RawTables:
     def segments_prior(self) -> DataFrame:
         return read_raw(self.spark, self.data_dir, "segments_prior")
 
+    @property
+    def segment_snapshots(self) -> DataFrame:
+        return read_raw(self.spark, self.data_dir, "segment_snapshots")
+
 
 def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
     return RawTables(spark, data_dir)

@@ -48,8 +48,10 @@ RAW_TABLES: dict[str, T.StructType] = {
     "segments": SEGMENTS,
 }
 
+SEGMENT_SNAPSHOTS = T.StructType([*SEGMENTS.fields, T.StructField("snapshot_date", T.DateType())])
+
 # Earlier copies of a raw table.
-SNAPSHOTS: dict[str, T.StructType] = {"segments_prior": SEGMENTS}
+SNAPSHOTS: dict[str, T.StructType] = {"segments_prior": SEGMENTS, "segment_snapshots": SEGMENT_SNAPSHOTS}
 
 BASE = T.StructType(
     [

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardspend.functions import utc_date
+from cardspend.functions import month_start, utc_date
 from cardspend.sources import raw_tables
 from cardspend.sources.schemas import PURCHASES
 from cardspend.streaming.runner import (
@@ -78,7 +78,7 @@ def streaming_quality_counts(
     return stored.groupBy("load_date").agg(*[F.sum(c).cast("long").alias(c) for c in QUALITY_COUNTS])
 
 
-CLEAN_PURCHASES = T.StructType([*PURCHASES.fields, T.StructField("load_date", T.DateType())])
+CLEAN_PURCHASES = T.StructType([*PURCHASES.fields, T.StructField("load_month", T.DateType())])
 
 
 def streaming_purchase_dedup(
@@ -90,23 +90,23 @@ def streaming_purchase_dedup(
 ) -> DataFrame:
     """Append each distinct purchase row once to the clean table.
 
-    Exact repeats share their load date, so each micro-batch is compared only with the stored rows
-    of its own load dates, however late and in whatever order files land. A re-run batch replaces
+    Exact repeats share their load time, so each micro-batch is compared only with the stored rows
+    of its own load months, however late and in whatever order files land. A re-run batch replaces
     its own rows.
     """
     source = source or default_source(data_dir)
     out = path or f"{state_dir(spark, 'streaming_purchase_dedup', source)}/clean"
-    clean = PartialStore(out, CLEAN_PURCHASES, ["load_date"])
+    clean = PartialStore(out, CLEAN_PURCHASES, ["load_month"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct().withColumn("load_date", utc_date("loaded_at"))
+        new = batch.distinct().withColumn("load_month", month_start(utc_date("loaded_at")))
         earlier = clean.read(batch.sparkSession).where(F.col("batch_id") < batch_id)
         stored = earlier.select(*[F.col(c).alias(f"stored_{c}") for c in CLEAN_PURCHASES.fieldNames()])
-        same = new["load_date"] == stored["stored_load_date"]
+        same = new["load_month"] == stored["stored_load_month"]
         for c in PURCHASES.fieldNames():
             same &= new[c].eqNullSafe(stored[f"stored_{c}"])
-        # An outer join, unlike an anti-join, lets Spark skip the folders of other load dates.
-        fresh = new.join(stored, same, "left").where("stored_load_date is null")
+        # An outer join, unlike an anti-join, lets Spark skip the folders of other months.
+        fresh = new.join(stored, same, "left").where("stored_load_month is null")
         clean.write(fresh.select(*CLEAN_PURCHASES.fieldNames()), batch_id)
 
     run_available(purchase_stream(spark, source, max_files_per_trigger), out, process)

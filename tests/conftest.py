@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("purchases", "accounts", "merchants", "segments", "segments_prior")
+TABLES = ("purchases", "accounts", "merchants", "segments", "segments_prior", "segment_snapshots")
 
 
 @pytest.fixture(scope="session")
