@@ -28,39 +28,72 @@ SEQUENCE_TOKENS = 2048
 CLASS_WIDTH = 16
 END_OF_DOCUMENT = 1
 CACHED_WORDS = 500_000
+LEARNED_CHARACTERS = 1_000_000
 
 
-class WordTokens(dict):
-    """Token ids of each word as little-endian 32-bit bytes, worked out once.
+class PieceTokens(dict):
+    """Token ids of each piece of a word as little-endian 32-bit bytes, worked out once."""
+
+    def __init__(self, model):
+        super().__init__()
+        self.model = model
+
+    def __missing__(self, piece: str) -> bytes:
+        self[piece] = data = np.array([token.id for token in self.model.tokenize(piece)], "<u4").tobytes()
+        return data
+
+
+class WordTokens:
+    """Token ids of each word, worked out once.
 
     For tokenizers whose words end at white space, so that a text's ids are its words' ids in turn.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.added = tuple(t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.added = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.words: dict[bytes, bytes] = {}
+        self.old: dict[bytes, bytes] = {}
+        self.pieces = PieceTokens(self.tokenizer.model)
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) > CACHED_WORDS:
-            self.clear()
+    def _learn(self, words: set[bytes]) -> None:
+        """Take up new words. They are normalized and cut into pieces in one call, with spaces between."""
         t = self.tokenizer
-        if any(a in word for a in self.added):
-            ids = t.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        else:
-            if word.isalpha():  # ASCII letters only: one piece in lower case
-                pieces = [word.lower().decode()]
-            else:
-                text = t.normalizer.normalize_str(word.decode("utf-8", "replace"))
-                pieces = [p for p, _ in t.pre_tokenizer.pre_tokenize_str(text)]
-            ids = [token.id for p in pieces for token in t.model.tokenize(p)]
-        self[word] = data = np.array(ids, "<u4").tobytes()
-        return data
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a whole text and the end-of-document id."""
-        words = (text or "").encode("utf-8", "replace").split()
-        return b"".join(map(self.__getitem__, words)) + np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        known = words & self.old.keys()
+        self.words.update(zip(known, map(self.old.__getitem__, known)))
+        words = list(words - known)
+        texts = [word.decode("utf-8", "replace") for word in words]
+        line = " ".join(texts)
+        if len(line.split()) != len(texts) or any(a in line for a in self.added):
+            # Words with other kinds of white space, or with an added token, go one by one.
+            odd = [text.split() != [text] or any(a in text for a in self.added) for text in texts]
+            for word, text in ((w, x) for w, x, own in zip(words, texts, odd) if own):
+                self.words[word] = np.array(t.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            words = [word for word, own in zip(words, odd) if not own]
+            line = " ".join(text for text, own in zip(texts, odd) if not own)
+        line = t.normalizer.normalize_str(line)
+        ends = np.cumsum([len(text) + 1 for text in line.split(" ")])
+        pieces = t.pre_tokenizer.pre_tokenize_str(line)
+        owner = np.searchsorted(ends, [start for _, (start, _) in pieces], side="right")
+        data = [self.pieces[piece] for piece, _ in pieces]
+        bounds = np.searchsorted(owner, np.arange(len(words) + 1)).tolist()
+        self.words.update((word, b"".join(data[i:j])) for word, i, j in zip(words, bounds, bounds[1:]))
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Ids of each whole text and the end-of-document id; new words of many texts are learned together."""
+        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        waiting, size = [], 0
+        for i, text in enumerate(texts, 1):
+            waiting.append((text or "").encode("utf-8", "replace").split())
+            size += len(text or "")
+            if size < LEARNED_CHARACTERS and i < len(texts):
+                continue
+            if len(self.words) > CACHED_WORDS:  # common words soon come back from the old ones
+                self.old, self.words, self.pieces = self.words, {}, PieceTokens(self.tokenizer.model)
+            self._learn(set().union(*waiting).difference(self.words))
+            for words in waiting:
+                yield b"".join(map(self.words.__getitem__, words)) + end
+            waiting, size = [], 0
 
 
 @lru_cache(maxsize=1)
@@ -83,8 +116,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS,
         ranks = np.zeros(-(-length // CLASS_WIDTH) + 1, np.int64)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.doc_id, batch.text):
-                data = words.encode(text)
+            for doc_id, data in zip(batch.doc_id, words.encode(batch.text.tolist())):
                 for start in range(0, len(data), 4 * length):
                     piece = data[start : start + 4 * length]
                     size = len(piece) // 4
