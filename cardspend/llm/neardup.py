@@ -36,6 +36,7 @@ SIMILARITY_PERCENT = 85
 BLOCK_DOCUMENTS = 500
 PIVOTS = 32
 COLUMNS = 4096
+LIST_BITS = 1 << 23
 
 
 def similarity_sketch(shingles: np.ndarray, bins: int) -> np.ndarray:
@@ -112,6 +113,19 @@ def linked_labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
         labels = lower
 
 
+def listed_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The documents whose id is in ``listed``, and few others.
+
+    The ids set bits in a table of fixed size, 64 to a row, which is small enough to send to every
+    document, however long the list is. The texts of the other documents need not move.
+    """
+    place = f"pmod(xxhash64(doc_id), {LIST_BITS}L)"
+    row, mask = F.expr(f"{place} div 64"), F.expr(f"shiftleft(1L, cast({place} % 64 as int))")
+    bits = listed.select(row.alias("row"), mask.alias("mask")).groupBy("row").agg(F.bit_or("mask").alias("bits"))
+    found = docs.withColumn("row", row).join(F.broadcast(bits), "row").where(F.col("bits").bitwiseAND(mask) != 0)
+    return found.select(*docs.columns)
+
+
 def _links(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` that span the components of each group of documents.
 
@@ -125,7 +139,7 @@ def _links(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         return pd.DataFrame({"a": ids, "b": ids[labels]})[labels < np.arange(len(ids))]
 
     return (
-        groups.join(texts(docs), "doc_id")
+        groups.join(listed_documents(texts(docs), groups).hint("merge"), "doc_id")
         .groupBy("loose", "block", "chunk")
         .applyInPandas(link, "a long, b long")
     )
@@ -169,7 +183,6 @@ def verified_components(docs: DataFrame, loose: DataFrame, percent: int = SIMILA
     others = rest.join(chunks, "loose").select(
         "doc_id", "loose", _every(F.col("blocks")).alias("block"), _draw(F.col("chunks"), "chunk").alias("chunk")
     )
-    # Stored, so that Spark knows its size and shuffles all texts only for a long list.
     second = materialize(everyone.union(others))
     return connected_components(links.union(_links(docs, second, percent)), "a", "b")
 

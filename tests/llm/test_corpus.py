@@ -120,6 +120,33 @@ def test_near_duplicate_groups_match_brute_force(docs, none):
     assert neardup.near_duplicate_groups(none).count() == 0
 
 
+def test_groups_larger_than_a_block_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK_DOCUMENTS", 6)
+    monkeypatch.setattr(neardup, "PIVOTS", 2)
+    draw, rows = random.Random(6), []
+    for i in range(60):
+        words = BASE.split()
+        for at in draw.sample(range(150), draw.choice([0, 1, 2, 3, 6])):
+            words[at] = f"other{i}"
+        rows.append((i, " ".join(words), None, None))
+    sets = [set(shingle_hashes(word_hashes(t)).tolist()) for _, t, *_ in rows]
+    group = list(range(60))
+    for _ in rows:
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if 100 * len(a & b) >= 85 * len(a | b):
+                    group[i] = min(group[i], group[j])
+    found = neardup.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [r.component_id for r in sorted(found)] == group and len(set(group)) > 5
+
+
+def test_listed_documents_hold_the_list(spark):
+    docs = spark.range(5000).selectExpr("id doc_id", "'x' text")
+    found = neardup.listed_documents(docs, docs.where("doc_id % 10 = 3")).toPandas().doc_id
+    assert set(range(3, 5000, 10)) <= set(found) and len(found) < 520
+    assert neardup.listed_documents(docs, docs.limit(0)).count() == 0
+
+
 def test_near_copies_of_four_fifths_leave_the_corpus(spark):
     # 131 of 161 shingles are shared, a similarity of 0.81.
     altered = " ".join("altered" if i in (30, 75, 120) else w for i, w in enumerate(BASE.split()))
