@@ -15,6 +15,7 @@ from cardspend.settings import materialize
 TOXIC_SCORE = 0.5
 # Near copies share this part of their shingles, in hundredths. The sketches miss fewer than 1 in 100,000 such pairs.
 NEAR_PERCENT = 80
+SCRAP_WORDS = 50
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,10 +26,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without lines repeated from earlier documents. Documents with no other lines go."""
+    """Texts without lines repeated from earlier documents.
+
+    Documents with no other lines go. So do those of which a scrap is left, a few altered lines of a
+    copy: under a fifth of the lines and fewer than ``SCRAP_WORDS`` words.
+    """
     edited = linededup.without_repeated_lines(docs)
-    emptied = (F.size("deleted_lines") > 0) & (F.trim("text") == "")
-    kept = edited.where(~F.coalesce(emptied, F.lit(False))).drop("deleted_lines")
+    deleted, left = F.size("deleted_lines"), F.size(F.split("text", "\n"))
+    scrap = (deleted > 4 * left) & (F.size(F.split(F.trim("text"), r"\s+")) < SCRAP_WORDS)
+    emptied = (deleted > 0) & (F.trim("text") == "")
+    kept = edited.where(~F.coalesce(emptied | scrap, F.lit(False))).drop("deleted_lines")
     return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
