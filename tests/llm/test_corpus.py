@@ -184,6 +184,15 @@ def test_repeated_lines_leave_the_later_document(spark, none):
     assert linededup.without_repeated_lines(none).count() == 0
 
 
+def test_altered_copies_leave_no_scraps(spark):
+    lines = [prose(9) for _ in range(20)]
+    altered = [*lines[:7], f"altered {lines[7]}", *lines[8:]]
+    own = [*lines[:19], prose(60)]
+    rows = [(i, "\n".join(t), None, None) for i, t in enumerate([lines, altered, own, lines], 1)]
+    found = corpus_pipeline.drop_repeated_lines(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 3: own[-1]}
+
+
 def test_lines_in_another_order_are_aligned_with_a_later_holder(spark):
     a, b, c = (f"{x} line of the six words" for x in ("first", "second", "third"))
     own = [prose(8) for _ in range(20)]
