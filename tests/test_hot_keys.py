@@ -183,6 +183,9 @@ def hot(odd, scratch) -> str:
         ),
         "segments": pd.DataFrame([(HOT_CUSTOMER, "Masivo", "Activo")], columns=["customer_id", "segment", "status"]),
         "segments_prior": pd.DataFrame([(HOT_CUSTOMER, "Joven", "Activo")], columns=["customer_id", "segment", "status"]),
+        "segment_snapshots": pd.DataFrame(
+            [(HOT_CUSTOMER, "Masivo", "Activo", dt.date(2022, 6, 30))], columns=["customer_id", "segment", "status", "snapshot_date"]
+        ),
         "merchants": pd.DataFrame(columns=["merchant_id", "merchant_name", "merchant_type"]),
     }
     for t, table in tables.items():
