@@ -96,6 +96,31 @@ def test_repeated_passages_are_found_in_later_documents(docs, none):
     assert passages.repeated_passages(none).count() == 0
 
 
+def test_exact_copies_are_found_behind_altered_versions(spark):
+    # Made up for the test: five versions with three words changed come before two exact copies.
+    draw, rows = random.Random(3), []
+    for family in range(60):
+        words = prose(50).split()
+        for version in range(7):
+            text = list(words)
+            for i in draw.sample(range(50), 3 if version < 5 else 0):
+                text[i] = f"changed{version}"
+            rows.append((version * 100 + family, " ".join([prose(20), *text, prose(20)])))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    copies = {r.doc_id % 100 for r in found.where("doc_id >= 600").collect() if r.words >= 45}
+    assert copies == set(range(60))
+
+
+@pytest.mark.parametrize("sizes", [(0,), (49, 50), (50, 3, 0, 120, 49, 51)])
+def test_every_passage_holds_a_chosen_run(sizes):
+    held = [word_hashes(prose(n)) for n in sizes]
+    text, _, place = passages.exact_runs(held, 50, 45)
+    chosen = set(zip(text.tolist(), place.tolist()))
+    for i, n in enumerate(sizes):
+        assert all(any((i, p + k) in chosen for k in range(6)) for p in range(n - 49))
+        assert all(p + 45 <= n for own, p in chosen if own == i)
+
+
 def test_passage_is_found_whole_where_its_beginning_also_stands_alone():
     words = PASSAGE.split()[:50]
     earlier, later = [*words[:25], *prose(40).split(), *words], [*prose(10).split(), *words]
