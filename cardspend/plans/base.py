@@ -9,6 +9,8 @@ those effects instead of hiding them. Inactive customers stay unless a status is
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,12 +45,14 @@ def analytic_base(
     period: Period = ANALYSIS_PERIOD,
     ages: tuple[int, int] = VALID_AGES,
     status: str | None = None,
+    more: Sequence[str] = (),
 ) -> DataFrame:
     """Base rows with columns month, customer_id, segment, merchant_type, txn_id, purchase_date,
-    amount. ``status`` keeps only purchases through accounts whose status matches it.
+    amount. ``status`` keeps only purchases through accounts whose status matches it. ``more`` names
+    further columns of purchases to keep.
     """
     tx = purchases.where(in_period("purchase_date", period) & (F.col("amount") > 0)).select(
-        "txn_id", "account_id", "merchant_id", "purchase_date", "amount"
+        "txn_id", "account_id", "merchant_id", "purchase_date", "amount", *more
     )
     profile = customer_profile(accounts, segments, status)
     lo, hi = ages
@@ -65,6 +69,7 @@ def analytic_base(
         "txn_id",
         "purchase_date",
         "amount",
+        *more,
     )
 
 
