@@ -39,6 +39,14 @@ def test_rules_match_brute_force(spark):
     assert rules.nearly_holding_rules(table.limit(0)) == []
 
 
+def test_exceptions_counted_in_parts_add_up(spark):
+    table = spark.range(600).selectExpr("id % 50 AS a", "id % 7 AS b", "id % 50 DIV 10 AS c")
+    found = [(("a",), "b"), (("a",), "c"), ((), "c")]
+    whole = rules.rule_exceptions(table, found)
+    assert rules.rule_exceptions(table, found, parts=4) == whole
+    assert rules.rule_exceptions(table, found, most=100, parts=4) == {1: 0}
+
+
 def test_rules_of_a_folder_match_brute_force(spark, odd):
     found = {tuple(r) for r in rules.approximate_column_rules(spark, odd).collect()}
     for name in ("accounts", "merchants", "segments"):
