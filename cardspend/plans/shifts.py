@@ -19,7 +19,8 @@ LEAST_DAYS = 28
 PENALTY = 3.0
 # Share of the days, at either end, whose values are pulled in so that single days make no shift.
 TRIMMED = 0.05
-MERCHANTS_AT_ONCE = 256
+# So few that the arrays of a step stay in the processor's cache.
+MERCHANTS_AT_ONCE = 64
 
 
 def daily_levels(totals: np.ndarray, trimmed: float = TRIMMED) -> np.ndarray:
@@ -37,22 +38,28 @@ def cheapest_cuts(y: np.ndarray, penalty: np.ndarray, least: int = LEAST_DAYS) -
     cheapest ways to reach those before it.
     """
     rows, n = y.shape
-    centred = y - y.mean(axis=1, keepdims=True)
-    total = np.pad(np.cumsum(centred, axis=1), ((0, 0), (1, 0)))
-    squares = np.pad(np.cumsum(centred**2, axis=1), ((0, 0), (1, 0)))
+    centred = (y - y.mean(axis=1, keepdims=True)).T
+    total = np.pad(np.cumsum(centred, axis=0), ((1, 0), (0, 0)))
+    squares = np.pad(np.cumsum(centred**2, axis=0), ((1, 0), (0, 0)))
     # Rounding must not make a needless cut look cheaper.
-    per_cut = penalty + 1e-10 * (1 + squares[:, -1])
-    cost = np.full((rows, n + 1), np.inf)
-    cost[:, 0] = -per_cut
-    came_from = np.zeros((rows, n + 1), np.int64)
+    per_cut = penalty + 1e-10 * (1 + squares[-1])
+    # The cheapest way to each place, less the squares before it.
+    cost = np.full((n + 1, rows), np.inf)
+    cost[0] = -per_cut
+    came_from = np.zeros((n + 1, rows), np.int64)
+    # One over the length of a stretch, longest first.
+    shares = np.repeat(1 / np.arange(n, 0, -1), rows).reshape(n, rows)
+    room, each = np.empty((n + 1, rows)), np.arange(rows)
     for end in range(least, n + 1):
-        begin = np.arange(end - least + 1)
-        spread = squares[:, [end]] - squares[:, begin] - (total[:, [end]] - total[:, begin]) ** 2 / (end - begin)
-        costs = cost[:, begin] + spread
-        came_from[:, end] = costs.argmin(axis=1)
-        cost[:, end] = costs.min(axis=1) + per_cut
+        begins = end - least + 1
+        costs = np.subtract(total[:begins], total[end], out=room[:begins])
+        costs *= costs
+        costs *= shares[n - end : n - end + begins]
+        np.subtract(cost[:begins], costs, out=costs)
+        came_from[end] = best = costs.argmin(axis=0)
+        cost[end] = costs[best, each] + per_cut
     cuts = []
-    for row in came_from:
+    for row in came_from.T:
         own, place = [], int(row[n])
         while place:
             own.append(place)
