@@ -23,9 +23,8 @@ def distinct_per_key(
 def key_repeats(df: DataFrame, key: str) -> DataFrame:
     """Per key: distinct non-null values of the key itself (1, or 0 for the null group) and the
     number of rows, repeats included."""
-    return df.groupBy(key).agg(
-        F.count_distinct(key).alias("n_distinct"), F.count(F.lit(1)).alias("n_rows")
-    )
+    known = F.max(F.col(key).isNotNull().cast("long"))
+    return df.groupBy(key).agg(known.alias("n_distinct"), F.count(F.lit(1)).alias("n_rows"))
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:

@@ -328,7 +328,8 @@ def multi_account_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return key_repeats(raw_tables(spark, data_dir).purchases, "txn_id")
+    purchases = raw_tables(spark, data_dir).purchases
+    return materialize(key_repeats(purchases, "txn_id"), purchases.count())
 
 
 def purchase_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
