@@ -296,7 +296,7 @@ def quality_incidents_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = raw_tables(spark, data_dir)
-    return key_integrity(t.purchases, t.accounts, t.segments, t.merchants)
+    return materialize(key_integrity(t.purchases, t.accounts, t.segments, t.merchants), t.purchases.count())
 
 
 def ids_per_merchant_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,3 +29,11 @@ def test_settings_are_restored_after_an_error(spark):
 
 def test_repeated_ids_take_more_tasks_for_more_rows(spark, sf0001, uncoalesced):
     assert len(quality.repeated_transaction_ids(spark, sf0001).inputFiles()) > 8
+
+
+@pytest.mark.parametrize("name", ["key_integrity_report"])
+def test_purchase_rows_decide_the_tasks_of_key_checks(spark, sf0001, monkeypatch, name):
+    sizes = []
+    monkeypatch.setattr(quality, "materialize", lambda df, rows: sizes.append(rows) or df)
+    getattr(quality, name)(spark, sf0001)
+    assert sizes == [raw_tables(spark, sf0001).purchases.count()]
