@@ -322,9 +322,8 @@ def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_account_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_per_key(
-        raw_tables(spark, data_dir).purchases, "txn_id", "account_id", "n_accounts", True
-    )
+    purchases = raw_tables(spark, data_dir).purchases
+    return materialize(distinct_per_key(purchases, "txn_id", "account_id", "n_accounts", True), purchases.count())
 
 
 def repeated_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:

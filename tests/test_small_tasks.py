@@ -31,7 +31,7 @@ def test_repeated_ids_take_more_tasks_for_more_rows(spark, sf0001, uncoalesced):
     assert len(quality.repeated_transaction_ids(spark, sf0001).inputFiles()) > 8
 
 
-@pytest.mark.parametrize("name", ["key_integrity_report"])
+@pytest.mark.parametrize("name", ["multi_account_transactions", "key_integrity_report"])
 def test_purchase_rows_decide_the_tasks_of_key_checks(spark, sf0001, monkeypatch, name):
     sizes = []
     monkeypatch.setattr(quality, "materialize", lambda df, rows: sizes.append(rows) or df)
