@@ -37,3 +37,9 @@ def test_purchase_rows_decide_the_tasks_of_key_checks(spark, sf0001, monkeypatch
     monkeypatch.setattr(quality, "materialize", lambda df, rows: sizes.append(rows) or df)
     getattr(quality, name)(spark, sf0001)
     assert sizes == [raw_tables(spark, sf0001).purchases.count()]
+
+
+def test_merchants_with_sketches_are_dealt_over_tasks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(approx, "SKETCHES_PER_TASK", 1)
+    t = raw_tables(spark, sf0001)
+    assert approx.merchant_reach(t.purchases, t.accounts).rdd.getNumPartitions() > 8
