@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardspend.functions import month_start, utc_date
+from cardspend.settings import materialize, session_settings, small_tasks
 from cardspend.sources import raw_tables
 from cardspend.sources.schemas import PURCHASES
 from cardspend.streaming.runner import (
@@ -199,6 +200,10 @@ def streaming_merchant_daily_totals(
     closed = PartialStore(f"{root}/closed", DAILY_OUT)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        with session_settings(batch.sparkSession, small_tasks(batch.sparkSession, batch.count())):
+            close_days(batch, batch_id)
+
+    def close_days(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         partial = _raw_day_totals(counted_rows(batch)).withColumn("month", F.trunc("purchase_date", "month"))
         partials.write(partial, batch_id)
@@ -232,4 +237,5 @@ def streaming_merchant_daily_totals(
         still_open = still_open.where(
             _month_at_or_after(now, 1 - GRACE_DAYS) & (F.date_add("purchase_date", GRACE_DAYS) > F.lit(now))
         )
-    return _day_totals(done.unionByName(still_open.select(*DAILY_OUT.fieldNames())))
+    totals = done.unionByName(still_open.select(*DAILY_OUT.fieldNames()))
+    return materialize(_day_totals(totals), totals.count())

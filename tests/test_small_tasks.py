@@ -39,6 +39,14 @@ def test_purchase_rows_decide_the_tasks_of_key_checks(spark, sf0001, monkeypatch
     assert sizes == [raw_tables(spark, sf0001).purchases.count()]
 
 
+def test_daily_totals_take_more_tasks_for_more_rows(spark, sf0001, uncoalesced, scratch):
+    spark.conf.set(settings.OUTPUT_DIR_CONF, f"{scratch}/small-tasks")
+    try:
+        assert len(landing.streaming_merchant_daily_totals(spark, sf0001).inputFiles()) > 8
+    finally:
+        spark.conf.unset(settings.OUTPUT_DIR_CONF)
+
+
 def test_merchants_with_sketches_are_dealt_over_tasks(spark, sf0001, monkeypatch):
     monkeypatch.setattr(approx, "SKETCHES_PER_TASK", 1)
     t = raw_tables(spark, sf0001)
