@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardspend.llm.tables import documents, texts
+from cardspend.llm.tables import documents, in_parts, texts
 
 # The split pattern that the ranks were made for.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -121,7 +121,7 @@ def encode_texts(docs: DataFrame, ranks: str, pattern: str = WORD_PATTERN) -> Da
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, words = word_ids(ranks), regex.compile(pattern)
-        for batch in batches:
+        for batch in in_parts(batches):
             ids = [b"".join(map(known.__getitem__, words.findall(text))) for text in batch.text]
             yield pd.DataFrame({"doc_id": batch.doc_id, "ids": ids})
 
@@ -133,7 +133,7 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = {rank: piece for piece, rank in read_ranks(ranks).items()}
-        for batch in batches:
+        for batch in in_parts(batches):
             decoded = [
                 None if ids is None else b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
                 for ids in batch.ids

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cardspend.llm.tables import documents, texts
+from cardspend.llm.tables import documents, in_parts, texts
 from cardspend.settings import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -114,7 +114,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS,
         words = word_tokens(tokenizer)
         part = TaskContext.get().partitionId()
         ranks = np.zeros(-(-length // CLASS_WIDTH) + 1, np.int64)
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for doc_id, data in zip(batch.doc_id, words.encode(batch.text.tolist())):
                 for start in range(0, len(data), 4 * length):

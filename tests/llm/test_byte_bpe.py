@@ -6,9 +6,11 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
+import pytest
 import tiktoken
 
-from cardspend.llm import byte_bpe
+from cardspend.llm import byte_bpe, packing
 
 SCHEMA = "doc_id long, text string, ids string, decoded int"
 
@@ -62,3 +64,30 @@ def test_every_document_of_a_folder_is_digested(spark, sf0001):
             len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256((r.text or "").encode()).hexdigest()
         )
     assert not found
+
+
+class OneTask:
+    """Stands for a table whose rows all reach one task in one batch."""
+
+    def __init__(self, batch):
+        self.batch = batch
+
+    def select(self, *columns):
+        return self
+
+    def mapInPandas(self, function, schema):
+        return list(function(iter([self.batch])))
+
+
+@pytest.mark.parametrize("module", [byte_bpe, packing])
+def test_tasks_make_few_rows_at_once(monkeypatch, module):
+    monkeypatch.setattr(module, "texts", lambda docs: docs)
+    monkeypatch.setattr("pyspark.TaskContext.get", lambda: type("Task", (), {"partitionId": lambda self: 0})())
+    batch = pd.DataFrame({"doc_id": range(2500), "text": "some words"})
+    if module is packing:
+        found = packing.token_pieces(OneTask(batch), packing.default_tokenizer())
+    else:
+        found = byte_bpe.encode_texts(OneTask(batch), byte_bpe.default_ranks())
+        decoded = byte_bpe.decode_ids(OneTask(pd.concat(found)), byte_bpe.default_ranks())
+        assert max(map(len, decoded)) <= 1000 and set(pd.concat(decoded).decoded) == {b"some words"}
+    assert max(map(len, found)) <= 1000 and list(pd.concat(found).doc_id) == list(range(2500))
