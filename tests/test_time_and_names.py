@@ -86,6 +86,16 @@ def test_similar_names_match_brute_force(spark):
     assert len(expected) > 60 and {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
+def test_names_that_share_their_type_only_do_not_meet(spark):
+    # Names made up for the test; all begin alike, and only each tenth has a similar partner.
+    draw = random.Random(6)
+    texts = ["supermercado " + "".join(draw.choices("abcdefghijklmnopqrst", k=9)) for _ in range(1500)]
+    texts += [text[:-1] + "z" for text in texts[::10]]
+    table = spark.createDataFrame([(i, text, len(text)) for i, text in enumerate(texts)], "id long, name string, length int")
+    assert 150 <= names._short_pairs(table).count() < 200
+    assert names._long_pairs(table).count() == 0
+
+
 def test_similar_names_of_a_folder_match_brute_force(spark, odd):
     stored = duck(odd, "SELECT DISTINCT lower(nfc_normalize(trim(merchant_name))) FROM merchants WHERE merchant_name IS NOT NULL")
     texts = [t for (t,) in stored.rows if len(t) < 60]
