@@ -55,6 +55,29 @@ class WordTokens:
         self.words: dict[bytes, bytes] = {}
         self.old: dict[bytes, bytes] = {}
         self.pieces = PieceTokens(self.tokenizer.model)
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.ends_piece = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_piece[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def _learn_alike(self, last: str, words: list[bytes], texts: list[str]) -> bool:
+        """Take up words of letters that all end with the character ``last``, or with none, encoded in one call.
+
+        That character's own token then ends each word. Words of letters alone end with their piece,
+        whose last token the vocabulary marks. Returns false where the tokenizer cuts the words otherwise.
+        """
+        line = " ".join(texts)
+        if any(a in line for a in self.added):
+            return False
+        encoded = self.tokenizer.encode_batch_fast([line, last], add_special_tokens=False)
+        ids, mark = (np.array(e.ids, "<u4") for e in encoded)
+        if last and len(mark) != 1:
+            return False
+        ends = np.flatnonzero(ids == mark if last else self.ends_piece[ids]) + 1
+        if len(ends) != len(words) or ends[-1] != len(ids):
+            return False
+        data, bounds = ids.tobytes(), [0, *(4 * ends).tolist()]
+        self.words.update(zip(words, map(data.__getitem__, map(slice, bounds, bounds[1:]))))
+        return True
 
     def _learn(self, words: set[bytes]) -> None:
         """Take up new words. They are normalized and cut into pieces in one call, with spaces between."""
@@ -62,7 +85,18 @@ class WordTokens:
         known = words & self.old.keys()
         self.words.update(zip(known, map(self.old.__getitem__, known)))
         words = list(words - known)
-        texts = [word.decode("utf-8", "replace") for word in words]
+        texts = b" ".join(words).decode("utf-8", "replace").split(" ") if words else []
+        alike: dict[str | None, tuple[list[bytes], list[str]]] = {None: ([], [])}
+        for word, text in zip(words, texts):
+            last = "" if text.isalpha() else text[-1] if text[:-1].isalpha() else None
+            own = alike.setdefault(last, ([], []))
+            own[0].append(word)
+            own[1].append(text)
+        words, texts = alike.pop(None)
+        for last, own in alike.items():
+            if not self._learn_alike(last, *own):
+                words += own[0]
+                texts += own[1]
         line = " ".join(texts)
         if len(line.split()) != len(texts) or any(a in line for a in self.added):
             # Words with other kinds of white space, or with an added token, go one by one.
@@ -99,6 +133,8 @@ class WordTokens:
 @lru_cache(maxsize=1)
 def word_tokens(tokenizer: str) -> WordTokens:
     """The words known to this process; Python workers serve many tasks and keep them."""
+    # Tasks already keep every core busy, so the tokenizer starts no threads of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokens(tokenizer)
 
 

@@ -289,6 +289,16 @@ def test_packed_pieces_restore_every_document(docs, none):
     assert packing.pack_documents(none).count() == 0
 
 
+def test_words_that_end_alike_are_learned_together():
+    known = packing.WordTokens(packing.default_tokenizer())
+    texts = ["Plain words, other words. été ÉTÉ, 中文 x1", "don't dogs' e\u0301 x\u0301 \u0130x \u0130x, word\u00a0 a\u00a0b ... <|endoftext|>."]
+    for text, data in zip(texts, [*known.encode(texts[:1]), *known.encode(texts[1:])]):
+        ids = known.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(data, "<u4").tolist() == [*ids, packing.END_OF_DOCUMENT]
+    plain = packing.WordTokens(packing.default_tokenizer())
+    assert len(list(plain.encode(texts[:1]))) == 1 and not plain.pieces
+
+
 @pytest.mark.parametrize(("job", "label", "modulus", "fold"), [(toxicity.document_toxicity, "toxic", 5, 0), (quality.document_quality, "quality", 4, 2)])
 def test_held_out_documents_are_ranked_by_label(spark, data_root, job, label, modulus, fold):
     folder = f"{data_root}/sf0.1"
