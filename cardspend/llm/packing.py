@@ -13,9 +13,12 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from string import digits, punctuation
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +31,7 @@ SEQUENCE_TOKENS = 2048
 CLASS_WIDTH = 16
 END_OF_DOCUMENT = 1
 CACHED_WORDS = 500_000
-LEARNED_CHARACTERS = 1_000_000
+LEARNED_BYTES = 4_000_000
 
 
 class PieceTokens(dict):
@@ -52,59 +55,74 @@ class WordTokens:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.added = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.words: dict[bytes, bytes] = {}
-        self.old: dict[bytes, bytes] = {}
+        self.words: dict[str, bytes] = {"": b""}
+        self.old: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
+        self.tails: dict[str, bytes | None] = {}
         self.pieces = PieceTokens(self.tokenizer.model)
+        self.folds_case = self.tokenizer.normalizer.normalize_str("A") == "a"
         suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
         self.ends_piece = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.ends_piece[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
-    def _learn_alike(self, last: str, words: list[bytes], texts: list[str]) -> bool:
-        """Take up words of letters that all end with the character ``last``, or with none, encoded in one call.
+    def _learn_stems(self, stems: list[str]) -> None:
+        """Take up words of letters alone, encoded in one call.
 
-        That character's own token then ends each word. Words of letters alone end with their piece,
-        whose last token the vocabulary marks. Returns false where the tokenizer cuts the words otherwise.
+        Each ends with its piece, whose last token the vocabulary marks. Nothing is taken up where the
+        tokenizer cuts the words otherwise.
+        """
+        if stems:
+            (encoded,) = self.tokenizer.encode_batch_fast([" ".join(stems)], add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4")
+            ends = np.flatnonzero(self.ends_piece[ids]) + 1
+            if len(ends) == len(stems) and ends[-1] == len(ids):
+                data, bounds = ids.tobytes(), [0, *(4 * ends).tolist()]
+                self.stems.update(zip(stems, map(data.__getitem__, map(slice, bounds, bounds[1:]))))
+
+    def _tail(self, tail: str) -> bytes | None:
+        """Ids of the punctuation and digits after a word's letters, if the tokenizer cuts them off."""
+        if tail not in self.tails:
+            t = self.tokenizer
+            first, *others = t.pre_tokenizer.pre_tokenize_str(t.normalizer.normalize_str("a" + tail))
+            ids = np.array([token.id for piece, _ in others for token in t.model.tokenize(piece)], "<u4")
+            self.tails[tail] = ids.tobytes() if first[1] == (0, 1) else None
+        return self.tails[tail]
+
+    def _learn(self, words: list[str]) -> None:
+        """Take up new words. Most are letters with some punctuation after them, and share the letters' ids.
+
+        The others are normalized and cut into pieces in one call, with spaces between.
         """
-        line = " ".join(texts)
-        if any(a in line for a in self.added):
-            return False
-        encoded = self.tokenizer.encode_batch_fast([line, last], add_special_tokens=False)
-        ids, mark = (np.array(e.ids, "<u4") for e in encoded)
-        if last and len(mark) != 1:
-            return False
-        ends = np.flatnonzero(ids == mark if last else self.ends_piece[ids]) + 1
-        if len(ends) != len(words) or ends[-1] != len(ids):
-            return False
-        data, bounds = ids.tobytes(), [0, *(4 * ends).tolist()]
-        self.words.update(zip(words, map(data.__getitem__, map(slice, bounds, bounds[1:]))))
-        return True
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Take up new words. They are normalized and cut into pieces in one call, with spaces between."""
         t = self.tokenizer
-        known = words & self.old.keys()
-        self.words.update(zip(known, map(self.old.__getitem__, known)))
-        words = list(words - known)
-        texts = b" ".join(words).decode("utf-8", "replace").split(" ") if words else []
-        alike: dict[str | None, tuple[list[bytes], list[str]]] = {None: ([], [])}
-        for word, text in zip(words, texts):
-            last = "" if text.isalpha() else text[-1] if text[:-1].isalpha() else None
-            own = alike.setdefault(last, ([], []))
-            own[0].append(word)
-            own[1].append(text)
-        words, texts = alike.pop(None)
-        for last, own in alike.items():
-            if not self._learn_alike(last, *own):
-                words += own[0]
-                texts += own[1]
-        line = " ".join(texts)
-        if len(line.split()) != len(texts) or any(a in line for a in self.added):
+        if self.old:
+            known = list(map(self.old.get, words))
+            self.words.update((word, data) for word, data in zip(words, known) if data is not None)
+            words = [word for word, data in zip(words, known) if data is None]
+        line = " ".join(words)
+        if not any(a in line for a in self.added):
+            # Python alone writes a sigma at the end of a word in another way.
+            folded = line.lower().split(" ") if words and self.folds_case and "\u03a3" not in line else words
+            stems = [text.rstrip(punctuation + digits) for text in folded]
+            self._learn_stems([stem for stem in set(stems).difference(self.stems) if stem.isalpha()])
+            others = []
+            for word, whole, stem in zip(words, folded, stems):
+                data = self.stems.get(stem)
+                if data is not None and len(stem) < len(whole):
+                    tail = self._tail(whole[len(stem) :])
+                    data = None if tail is None else data + tail
+                if data is None:
+                    others.append(word)
+                else:
+                    self.words[word] = data
+            words = others
+        line = " ".join(words)
+        if len(line.split()) != len(words) or any(a in line for a in self.added):
             # Words with other kinds of white space, or with an added token, go one by one.
-            odd = [text.split() != [text] or any(a in text for a in self.added) for text in texts]
-            for word, text in ((w, x) for w, x, own in zip(words, texts, odd) if own):
-                self.words[word] = np.array(t.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-            words = [word for word, own in zip(words, odd) if not own]
-            line = " ".join(text for text, own in zip(texts, odd) if not own)
+            odd = {word for word in words if word.split() != [word] or any(a in word for a in self.added)}
+            for word in odd:
+                self.words[word] = np.array(t.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            words = [word for word in words if word not in odd]
+            line = " ".join(words)
         line = t.normalizer.normalize_str(line)
         ends = np.cumsum([len(text) + 1 for text in line.split(" ")])
         pieces = t.pre_tokenizer.pre_tokenize_str(line)
@@ -114,20 +132,39 @@ class WordTokens:
         self.words.update((word, b"".join(data[i:j])) for word, i, j in zip(words, bounds, bounds[1:]))
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Ids of each whole text and the end-of-document id; new words of many texts are learned together."""
-        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        """Ids of each whole text and the end-of-document id; the words of many texts are looked up together."""
         waiting, size = [], 0
         for i, text in enumerate(texts, 1):
-            waiting.append((text or "").encode("utf-8", "replace").split())
-            size += len(text or "")
-            if size < LEARNED_CHARACTERS and i < len(texts):
-                continue
-            if len(self.words) > CACHED_WORDS:  # common words soon come back from the old ones
-                self.old, self.words, self.pieces = self.words, {}, PieceTokens(self.tokenizer.model)
-            self._learn(set().union(*waiting).difference(self.words))
-            for words in waiting:
-                yield b"".join(map(self.words.__getitem__, words)) + end
-            waiting, size = [], 0
+            waiting.append((text or "").encode("utf-8", "replace"))
+            size += len(waiting[-1])
+            if size >= LEARNED_BYTES or i == len(texts):
+                yield from self._encode(waiting)
+                waiting, size = [], 0
+
+    def _encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        if len(self.words) > CACHED_WORDS:  # common words soon come back from the old ones
+            self.old, self.words, self.pieces = self.words, {"": b""}, PieceTokens(self.tokenizer.model)
+            self.tails = {}
+        if len(self.stems) > CACHED_WORDS:
+            self.stems = {}
+        # White space at either end of a text gives an empty word, which has no ids.
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        coded = split.values.dictionary_encode()
+        distinct, which = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        data = list(map(self.words.get, distinct))
+        new = [i for i, ids in enumerate(data) if ids is None]
+        self._learn([distinct[i] for i in new])
+        for i in new:
+            data[i] = self.words[distinct[i]]
+        sizes = np.fromiter(map(len, data), np.int64, len(data)) // 4
+        firsts, each = np.cumsum(sizes) - sizes, sizes[which]
+        ends = np.append(0, np.cumsum(each))
+        places = np.repeat(firsts[which] - ends[:-1], each) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(data), "<u4")[places].tobytes()
+        bounds = (4 * ends[split.offsets.to_numpy()]).tolist()
+        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        for start, stop in zip(bounds, bounds[1:]):
+            yield ids[start:stop] + end
 
 
 @lru_cache(maxsize=1)

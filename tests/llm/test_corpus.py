@@ -299,6 +299,16 @@ def test_words_that_end_alike_are_learned_together():
     assert len(list(plain.encode(texts[:1]))) == 1 and not plain.pieces
 
 
+def test_letters_are_encoded_once_whatever_stands_around_them():
+    known = packing.WordTokens(packing.default_tokenizer())
+    texts = ["Harbour harbour, HARBOUR.\t(harbour) harbour!?##1", " \n", None, "\u039f\u03a3 \u03bf\u03c3, \u212aelvin\x1charbour's\x0b \ufb01n. e\u0301t\u0301, ", ""]
+    for text, data in zip(texts, known.encode(texts), strict=True):
+        ids = known.tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(data, "<u4").tolist() == [*ids, packing.END_OF_DOCUMENT]
+    plain = packing.WordTokens(packing.default_tokenizer())
+    assert len(list(plain.encode(["Harbour harbour, HARBOUR. harbour!?##1"]))) == 1 and set(plain.stems) == {"harbour"}
+
+
 @pytest.mark.parametrize(("job", "label", "modulus", "fold"), [(toxicity.document_toxicity, "toxic", 5, 0), (quality.document_quality, "quality", 4, 2)])
 def test_held_out_documents_are_ranked_by_label(spark, data_root, job, label, modulus, fold):
     folder = f"{data_root}/sf0.1"
